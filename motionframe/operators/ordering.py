@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _UNB_PRE = Window.unboundedPreceding
-_UNB_FOL = Window.unboundedFollowing
 _CUR = Window.currentRow
 
 
@@ -32,6 +31,18 @@ def _with_bucket(df: DataFrame, bucket) -> DataFrame:
     return df.withColumn("_bucket", F.col(bucket) if isinstance(bucket, str) else bucket)
 
 
+def join_on(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner equi-join on ``keys`` where null keys match null keys."""
+    renamed = summary.select(
+        *[F.col(c).alias(f"_k_{c}") if c in keys else F.col(c) for c in summary.columns]
+    )
+    cond = None
+    for k in keys:
+        term = rows[k].eqNullSafe(renamed[f"_k_{k}"])
+        cond = term if cond is None else cond & term
+    return rows.join(renamed, cond).drop(*[f"_k_{k}" for k in keys])
+
+
 def position(
     df: DataFrame, by: Sequence[str], order: Sequence[str], bucket, name: str = "position"
 ) -> DataFrame:
@@ -46,7 +57,7 @@ def position(
     counts = rows.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(_UNB_PRE, -1)
     counts = counts.select(*part, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    rows = rows.join(counts, part)
+    rows = join_on(rows, counts, part)
     return rows.withColumn(name, (F.col("_before") + F.col("_rn") - 1).cast("long")).drop(
         "_bucket", "_rn", "_before"
     )
@@ -77,7 +88,7 @@ def with_previous(
     )
     prior = Window.partitionBy(*by).orderBy("_bucket")
     last = last.select(*part, F.lag("_last").over(prior).alias("_carry"))
-    rows = rows.join(last, part)
+    rows = join_on(rows, last, part)
     for c in cols:
         rows = rows.withColumn(
             prefix + c, F.when(F.col("_first"), F.col(f"_carry.{c}")).otherwise(F.col(f"_lag_{c}"))
@@ -110,7 +121,7 @@ def running_total(
     totals = rows.groupBy(*part).agg(agg("_v").alias("_t"))
     earlier = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(_UNB_PRE, -1)
     totals = totals.select(*part, agg("_t").over(earlier).alias("_carry"))
-    rows = rows.join(totals, part)
+    rows = join_on(rows, totals, part)
     if how == "sum":
         total = F.coalesce(F.col("_carry"), F.lit(0)) + F.coalesce(F.col("_in"), F.lit(0))
     else:

@@ -29,7 +29,6 @@ from motionframe.functions.names import activity_from_name
 from motionframe.schema import BUCKET_SECONDS, GAP_SECONDS, MAX_INTERVAL, WINDOW_SECONDS
 
 _UNB_PRE = Window.unboundedPreceding
-_UNB_FOL = Window.unboundedFollowing
 _CUR = Window.currentRow
 
 
@@ -94,11 +93,18 @@ def segment_scan(
         .withColumn("_end_before", F.when(starts, F.col("_prev_time")))
     )
     upto = ordered.rowsBetween(_UNB_PRE, _CUR)
-    after = ordered.rowsBetween(1, _UNB_FOL)
+    # Frames that run to the end of a partition are recomputed row by row in
+    # Spark, so "the next start after this row" is read in reverse order with
+    # a frame that grows from the partition start instead.
+    after = (
+        Window.partitionBy(*part)
+        .orderBy(F.col("time").desc(), F.col("seq").desc())
+        .rowsBetween(_UNB_PRE, -1)
+    )
     rows = (
         rows.withColumn("_brk_in", F.sum("_brk").over(upto))
         .withColumn("_start_in", F.last("_start_time", ignorenulls=True).over(upto))
-        .withColumn("_end_in", F.first("_end_before", ignorenulls=True).over(after))
+        .withColumn("_end_in", F.last("_end_before", ignorenulls=True).over(after))
     )
     summary = rows.groupBy(*part).agg(
         F.sum("_brk").alias("_brks"),
@@ -107,14 +113,14 @@ def segment_scan(
         F.max("time").alias("_last"),
     )
     before = by_bucket.rowsBetween(_UNB_PRE, -1)
-    later = by_bucket.rowsBetween(1, _UNB_FOL)
+    later = Window.partitionBy(by).orderBy(F.col("_bucket").desc()).rowsBetween(_UNB_PRE, -1)
     whole = Window.partitionBy(by)
     summary = summary.select(
         by,
         "_bucket",
         F.coalesce(F.sum("_brks").over(before), F.lit(0).cast("long")).alias("_brk_before"),
         F.last("_last_start", ignorenulls=True).over(before).alias("_carry_start"),
-        F.first("_first_end", ignorenulls=True).over(later).alias("_carry_end"),
+        F.last("_first_end", ignorenulls=True).over(later).alias("_carry_end"),
         F.max("_last").over(whole).alias("_rec_last"),
     )
     rows = rows.join(summary, part)

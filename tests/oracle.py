@@ -35,8 +35,12 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
+def _is_null(v) -> bool:
+    return v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and math.isnan(v))
+
+
 def _key(v):
-    if v is None or (isinstance(v, float) and math.isnan(v)):
+    if _is_null(v):
         return (0, "")
     if isinstance(v, float):
         return (1, float(f"{v:.6g}"))
@@ -46,8 +50,7 @@ def _key(v):
 
 
 def _close(a, b, rtol, atol) -> bool:
-    a_null = a is None or (isinstance(a, float) and math.isnan(a)) or a is pd.NaT
-    b_null = b is None or (isinstance(b, float) and math.isnan(b)) or b is pd.NaT
+    a_null, b_null = _is_null(a), _is_null(b)
     if a_null or b_null:
         return a_null and b_null
     if isinstance(a, (list, tuple, np.ndarray)):
