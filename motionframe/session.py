@@ -35,8 +35,18 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; it must be configured."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder for checkpoints, state and saved models.
+
+    This is the folder the cluster names in ``spark.checkpoint.dir`` (or the
+    context's checkpoint folder); without one, a folder under the session's
+    warehouse directory, which is shared storage on a cluster.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder")
-    return root
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/motionframe-work"
+    return root.rstrip("/")
+
+
+def work_path(spark: SparkSession, *parts: str) -> str:
+    """A path under :func:`checkpoint_root` for outputs a job keeps between runs."""
+    return "/".join([checkpoint_root(spark), *parts])
