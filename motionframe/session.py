@@ -50,3 +50,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under :func:`checkpoint_root` for outputs a job keeps between runs."""
     return "/".join([checkpoint_root(spark), *parts])
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Use the session's checkpoint folder; name one under the work folder only when unset."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    root = checkpoint_root(spark)
+    spark.sparkContext.setCheckpointDir(root + "/checkpoints")
+    return spark.sparkContext.getCheckpointDir()
