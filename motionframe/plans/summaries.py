@@ -164,6 +164,27 @@ def moving_average_frame(
     return out.select("recording", "seq", *[f"{c}_ma" for c in cols])
 
 
+def channel_series_frame(clean: DataFrame) -> DataFrame:
+    """One value-against-time series per segment and feature (equal times averaged)."""
+    skip = {"time", "sampling_interval", "window"}
+    features = [f.name for f in clean.schema.fields if f.dataType.typeName() == "double" and f.name not in skip]
+    pieces = ", ".join(f"'{c}', `{c}`" for c in features)
+    long = clean.selectExpr(
+        "recording", "segment", "time", "activity", f"stack({len(features)}, {pieces}) AS (feature, value)"
+    )
+    out = long.groupBy("recording", "segment", "feature", "time").agg(
+        F.avg("value").alias("value"), F.first("activity").alias("activity")
+    )
+    return out.where(F.col("value").isNotNull())
+
+
+def channel_series(spark: SparkSession, tables: str) -> DataFrame:
+    """Per cleaned segment and feature, the mean value at each rebased time."""
+    from motionframe.plans.cleaning import clean_frame
+
+    return channel_series_frame(clean_frame(sensor_samples(spark, tables), smooth=True))
+
+
 def moving_average_axes(spark: SparkSession, tables: str) -> DataFrame:
     """Ten-row moving average of each raw axis within cleaned segments."""
     return moving_average_frame(regular_rows(sensor_samples(spark, tables)))
