@@ -249,6 +249,14 @@ def extract_window_features(spark: SparkSession, tables: str) -> DataFrame:
     return window_feature_frame(sensor_samples(spark, tables))
 
 
+def smooth_axes_lowess(spark: SparkSession, tables: str, span_rows: int = 100) -> DataFrame:
+    """Robust LOWESS of each raw axis within each segment of the regular samples."""
+    from motionframe.operators.smoothing import smooth_lowess
+
+    rows = regular_rows(sensor_samples(spark, tables))
+    return smooth_lowess(rows, AXES, span_rows=span_rows).select("recording", "seq", *SMOOTHED)
+
+
 def clean_samples(spark: SparkSession, tables: str) -> DataFrame:
     """Cleaned, segmented, smoothed and z-scored samples."""
     return clean_frame(sensor_samples(spark, tables), smooth=True)

@@ -1,6 +1,7 @@
 """LOWESS in blocks against a direct per-row computation."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from motionframe.operators.smoothing import smooth_lowess
@@ -97,3 +98,25 @@ def test_spike_is_suppressed(spark):
     df = spark.createDataFrame(rows, "recording string, segment long, time double, seq long, a double")
     got = smooth_lowess(df, ["a"], span_rows=20, block_rows=24).toPandas().sort_values("seq")
     assert abs(got["a_smoothed"].iloc[30] - 3.0) < 0.5
+
+
+def test_segment_smoothing_job_matches_direct(spark):
+    from motionframe.plans.cleaning import regular_rows, smooth_axes_lowess
+    from motionframe.sources.tables import sensor_samples
+    from oracle import tables_dir
+
+    tables = tables_dir("sf0.01")
+    got = smooth_axes_lowess(spark, tables).toPandas().set_index(["recording", "seq"])
+    raw = regular_rows(sensor_samples(spark, tables)).select("recording", "segment", "seq", "time", "gFx").toPandas()
+    assert len(got) == len(raw) > 0
+    sizes = raw.groupby(["recording", "segment"]).size().sort_values()
+    for rec, seg in sizes.index[:3]:
+        part = raw[(raw.recording == rec) & (raw.segment == seg)].sort_values(["time", "seq"])
+        values = [None if pd.isna(v) else float(v) for v in part["gFx"]]
+        want = naive_lowess(values, 100)
+        have = [got.loc[(rec, s), "gFx_smoothed"] for s in part["seq"]]
+        for w, h in zip(want, have):
+            if w is None:
+                assert pd.isna(h)
+            else:
+                assert h == pytest.approx(w, rel=1e-6, abs=1e-9)
