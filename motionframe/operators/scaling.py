@@ -1,8 +1,9 @@
 """Fitting and applying the per-axis z-score scaler, and derived magnitudes.
 
 The scaler is one global aggregate (all axes in a single pass with partial
-aggregation), giving one row.  Applying it is a cross join with that one row,
-broadcast: its size is fixed by the number of axes, whatever the data size.
+aggregation), giving one row.  Applying it reads that row as a scalar
+subquery: computed once, its size fixed by the number of axes whatever the
+data size, and no join with the data.
 """
 
 from __future__ import annotations
@@ -54,8 +55,8 @@ def _zscore(x: Column, mean: Column, std: Column) -> Column:
 def standardize(df: DataFrame, stats, cols=AXES) -> DataFrame:
     """Replace each axis with ``(x - mean) / stddev``.
 
-    ``stats`` is either the DataFrame of :func:`fit_scaler` (joined as one
-    broadcast row, so fitting and scaling stay one lazy plan) or a mapping
+    ``stats`` is either the DataFrame of :func:`fit_scaler` (read as one
+    scalar subquery, so fitting and scaling stay one lazy plan) or a mapping
     ``axis -> (mean, stddev)`` of fixed statistics, inlined as literals.
     """
     if isinstance(stats, Mapping):
@@ -66,11 +67,14 @@ def standardize(df: DataFrame, stats, cols=AXES) -> DataFrame:
                 c, _zscore(F.col(c), F.lit(mean).cast("double"), F.lit(std).cast("double"))
             )
         return out
+    # One scalar subquery holding every axis's statistics: computed once and
+    # read by each row as a value, with no join.
     row = scaler_row(stats, cols)
-    joined = df.crossJoin(F.broadcast(row))
+    packed = row.select(F.struct(*[F.col(f"{k}_{c}") for c in cols for k in ("mean", "std")]).alias("s")).scalar()
+    out = df
     for c in cols:
-        joined = joined.withColumn(c, _zscore(F.col(c), F.col(f"mean_{c}"), F.col(f"std_{c}")))
-    return joined.drop(*[f"mean_{c}" for c in cols], *[f"std_{c}" for c in cols])
+        out = out.withColumn(c, _zscore(F.col(c), packed[f"mean_{c}"], packed[f"std_{c}"]))
+    return out
 
 
 def statistics_map(stats: DataFrame) -> dict[str, tuple[float, float]]:
