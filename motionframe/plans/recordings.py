@@ -346,3 +346,11 @@ SELECT l.recording, lines, blank, lines - coalesce(moving, 0) AS not_moving,
        coalesce(short_segments, 0) AS short_segments, coalesce(partial_window, 0) AS partial_window,
        coalesce(irregular, 0) AS irregular, coalesce(kept, 0) AS kept
 FROM l LEFT JOIN s ON l.recording = s.recording"""
+
+
+def label_recording_folder(spark: SparkSession, tables: str, label: str = "skating") -> DataFrame:
+    """Every stored sensor row with a constant activity label, written as one CSV output per recording."""
+    from motionframe.session import work_path
+    from motionframe.sources.files import write_labelled_recordings
+
+    return write_labelled_recordings(sensor_samples(spark, tables), work_path(spark, "labelled_recordings"), label)
