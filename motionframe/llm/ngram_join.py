@@ -25,14 +25,12 @@ from pyspark.sql import functions as F
 
 from motionframe.llm.arrays import AS_WRITTEN_LOWER, Words, lists, mix, pieces, rolling, words
 from motionframe.llm.components import components
-from motionframe.llm.tables import read_table, written
+from motionframe.llm.tables import possible_matches, read_table, written
 
 #: Sets up to this size use parts that may differ in one element.
 SMALL = 160
 #: In larger sets, a part with fewer shingles than this is no evidence: common phrases would fill it.
 THIN = 3
-#: Largest size of a band, as a multiple of its smallest.
-BAND = 1.25
 #: Documents compared at once, and documents handled in one group of tasks.
 BLOCK, GROUP = 256, 1500
 
@@ -60,17 +58,21 @@ def shingles(found: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     return owners[new], hashes[new]
 
 
-def _bands(largest: int) -> np.ndarray:
-    """First sizes of the bands up to ``largest``, and the first size beyond."""
+def _bands(largest: int, percent: int) -> np.ndarray:
+    """First sizes of the bands up to ``largest``, and the first size beyond.
+
+    A band is twice as wide, in logarithms, as the sizes of a similar pair can
+    be apart, so half of all documents take part in two bands.
+    """
     firsts = [1]
     while firsts[-1] <= largest:
-        firsts.append(max(firsts[-1] + 1, int(firsts[-1] * BAND) + 1))
+        firsts.append(firsts[-1] * 10_000 // percent**2 + 1)
     return np.array(firsts)
 
 
 def sketch_keys(owners: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """(document, key) such that two documents of at least ``percent`` similarity share a key."""
-    firsts = _bands(int(sizes.max(initial=1)))
+    firsts = _bands(int(sizes.max(initial=1)), percent)
     own = np.searchsorted(firsts, sizes, side="right") - 1
     below = np.searchsorted(firsts, np.maximum(1, -(-sizes * percent // 100)), side="right") - 1
     found = []
@@ -224,7 +226,7 @@ def near_duplicate_groups(docs: DataFrame, length: int = 3, percent: int = 90) -
     )
     groups = cells.count() // GROUP + 1
     verified = (
-        cells.join(docs, "doc_id")
+        cells.join(possible_matches(docs, "doc_id", members.select("doc_id")), "doc_id")
         .withColumn("bin", F.pmod(F.xxhash64("group", "first", "second"), F.lit(groups)))
         .groupBy("bin")
         .applyInArrow(_verify(length, percent), "a long, b long")

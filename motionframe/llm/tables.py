@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from motionframe.session import ship_package, work_path
 
@@ -22,6 +23,22 @@ def written(df: DataFrame, name: str) -> DataFrame:
     costs no recomputation of what came before.
     """
     spark = df.sparkSession
+    ship_package(spark)
     path = work_path(spark, "corpus", f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+#: Distinct hash slots of :func:`possible_matches`, which bound what it broadcasts.
+SLOTS = 1 << 20
+
+
+def possible_matches(df: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose ``column`` may occur in the only column of ``wanted``.
+
+    Drops most other rows before a shuffle join on the same key.  At most
+    ``SLOTS`` integers are broadcast, however many values are wanted; with very
+    many, fewer rows are dropped and the join does the rest.
+    """
+    slots = wanted.select(F.pmod(F.xxhash64(wanted.columns[0]), F.lit(SLOTS)).alias("__slot")).distinct()
+    return df.join(F.broadcast(slots), F.pmod(F.xxhash64(column), F.lit(SLOTS)) == F.col("__slot"), "left_semi")
