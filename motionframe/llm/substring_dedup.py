@@ -5,7 +5,8 @@ the hashes of their documents into buckets, already without the windows that
 repeat inside the task's own piece of text, so a passage that a third of all
 documents share costs one entry a piece.  Each bucket is one bounded group: it
 finds, for each hash, the earliest window, and returns the positions of all
-others.  Overlapping positions merge into removal intervals per document.
+others, packed by groups of documents.  Each group of documents meets its
+positions, and overlapping ones merge into removal intervals.
 """
 
 from __future__ import annotations
@@ -26,7 +27,15 @@ from motionframe.llm.tables import read_table
 BUCKET_BYTES = 12 << 20
 
 _DEALT = "bucket int, docs binary, firsts binary, gaps binary, hashes binary, repeats binary"
-_REPEATED = "doc_id long, positions binary"
+_REPEATED = "part int, docs binary, positions binary"
+
+
+def _part(doc_id, parts: int):
+    """The group of a document; the same for a column and an array."""
+    if isinstance(doc_id, np.ndarray):
+        return (doc_id ^ (doc_id >> 7) ^ (doc_id >> 17)) % parts
+    mixed = doc_id.bitwiseXOR(F.shiftright(doc_id, 7)).bitwiseXOR(F.shiftright(doc_id, 17))
+    return F.pmod(mixed, F.lit(parts)).cast("int")
 
 
 def _planes(values: np.ndarray) -> bytes:
@@ -76,16 +85,7 @@ def _deal(length: int, buckets: int):
     return run
 
 
-def _by_document(ids: np.ndarray, positions: np.ndarray) -> Iterator[tuple[int, bytes]]:
-    """(document, its positions) from flat arrays."""
-    order = np.lexsort((positions, ids))
-    ids, positions = ids[order], positions[order].astype("<u4")
-    cuts = np.flatnonzero(np.diff(ids, prepend=ids[:1] - 1))
-    for start, end in zip(cuts, [*cuts[1:], len(ids)]):
-        yield int(ids[start]), positions[start:end].tobytes()
-
-
-def _later(table: pa.Table) -> pa.Table:
+def _later(table: pa.Table, parts: int) -> pa.Table:
     """Reduce side: of the windows in one bucket, all but the earliest of each hash."""
     ids, places, keys, done = [], [], [], []
     for docs, firsts, gaps, hashes, repeats in zip(*(table.column(c).to_pylist() for c in ("docs", "firsts", "gaps", "hashes", "repeats"))):
@@ -115,60 +115,66 @@ def _later(table: pa.Table) -> pa.Table:
     order = np.lexsort((position, doc, key))
     later = order[1:][key[order[1:]] == key[order[:-1]]]
     done.append((doc[later], position[later]))
-    rows = list(_by_document(np.concatenate([d for d, _ in done]), np.concatenate([p for _, p in done])))
-    return pa.table({"doc_id": pa.array([r[0] for r in rows], pa.int64()), "positions": pa.array([r[1] for r in rows], pa.binary())})
-
-
-def repeated_windows(docs: DataFrame, length: int = 20) -> DataFrame:
-    """Starts of the windows of ``length`` words that also start earlier.
-
-    ``docs`` needs ``doc_id`` (unique, not null) and ``text``.  Earlier means a
-    smaller ``doc_id``, or the same document and an earlier start.  Returns
-    doc_id and ``positions``, packed little-endian 32-bit word numbers; a
-    document may have several rows, and one without repeats has none.
-    """
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = int(size // BUCKET_BYTES) + 1
-    dealt = docs.select("doc_id", "text").mapInArrow(_deal(length, buckets), _DEALT)
-    return dealt.groupBy("bucket").applyInArrow(_later, _REPEATED)
+    docs, places = np.concatenate([d for d, _ in done]), np.concatenate([p for _, p in done])
+    part = _part(docs, parts)
+    order = np.lexsort((places, docs, part))
+    docs, places, part = docs[order], places[order].astype("<u4"), part[order]
+    filled = np.unique(part)
+    cuts = [(np.searchsorted(part, p), np.searchsorted(part, p, side="right")) for p in filled]
+    return pa.table(
+        {
+            "part": pa.array(filled, pa.int32()),
+            "docs": pa.array([docs[s:e].tobytes() for s, e in cuts], pa.binary()),
+            "positions": pa.array([places[s:e].tobytes() for s, e in cuts], pa.binary()),
+        }
+    )
 
 
 def _without(length: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, "text"):
-            kept, total, gone = [], [], []
-            for text, found in zip(piece.column("text"), piece.column("found").to_pylist()):
-                own = (text.as_py() or "").encode().split()
-                total.append(len(own))
-                if found:
-                    change = np.zeros(len(own) + 1, np.int64)
-                    for positions in found:
-                        starts = np.frombuffer(positions, "<u4")
-                        change[starts] += 1
-                        change[starts + length] -= 1
-                    keep = np.cumsum(change)[:-1] == 0
-                    own = list(compress(own, keep.tolist()))
-                gone.append(total[-1] - len(own))
-                kept.append(b" ".join(own))
-            yield pa.RecordBatch.from_arrays(
-                [piece.column("doc_id"), pa.array(total, pa.int64()), pa.array(gone, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())],
-                names=["doc_id", "n_words", "n_removed", "kept"],
-            )
+    """The words of one group of documents that no repeated window covers."""
+
+    def run(docs: pa.Table, found: pa.Table) -> pa.Table:
+        owners = np.frombuffer(b"".join(found.column("docs").to_pylist()), "<i8")
+        starts = np.frombuffer(b"".join(found.column("positions").to_pylist()), "<u4")
+        order = np.argsort(owners, kind="stable")
+        owners, starts = owners[order], starts[order]
+        ids = docs.column("doc_id").to_numpy()
+        cuts = zip(np.searchsorted(owners, ids), np.searchsorted(owners, ids, side="right"))
+        kept, total, left = [], [], []
+        for text, (first, last) in zip(docs.column("text"), cuts):
+            own = (text.as_py() or "").encode().split()
+            total.append(len(own))
+            if last > first:
+                change = np.zeros(len(own) + 1, np.int64)
+                np.add.at(change, starts[first:last], 1)
+                np.add.at(change, starts[first:last] + length, -1)
+                own = list(compress(own, (np.cumsum(change)[:-1] == 0).tolist()))
+            left.append(len(own))
+            kept.append(b" ".join(own))
+        removed = pa.array(np.subtract(total, left), pa.int64())
+        return pa.table({"doc_id": docs.column("doc_id"), "n_words": pa.array(total, pa.int64()), "n_removed": removed, "kept": pa.array(kept, pa.binary()).cast(pa.string())})
 
     return run
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
-    """Each document without the words that a repeated window covers.
-
-    Returns doc_id, n_words, n_removed and ``kept``: the words left, joined by
-    one space.  Windows are judged on the input, not on what is left.  A null
-    or empty text, or one shorter than a window, loses nothing.  An empty table
-    gives an empty result; other columns are ignored.
+    """Each document without the words that a repeated window of ``length`` words covers.
+
+    ``docs`` needs ``doc_id`` (unique, not null) and ``text``.  A window is
+    repeated if its words also start earlier: in a smaller ``doc_id``, or in the
+    same document at an earlier word.  Returns doc_id, n_words, n_removed and
+    ``kept``: the words left, joined by one space.  Windows are judged on the
+    input, not on what is left.  A null or empty text, or one shorter than a
+    window, loses nothing.  An empty table gives an empty result; other columns
+    are ignored.
     """
     docs = docs.select("doc_id", "text")
-    found = repeated_windows(docs, length).groupBy("doc_id").agg(F.collect_list("positions").alias("found"))
-    return docs.join(found, "doc_id", "left").mapInArrow(_without(length), "doc_id long, n_words long, n_removed long, kept string")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = int(size // BUCKET_BYTES) + 1
+    dealt = docs.mapInArrow(_deal(length, buckets), _DEALT)
+    found = dealt.groupBy("bucket").applyInArrow(lambda table: _later(table, buckets), _REPEATED)
+    grouped = docs.withColumn("part", _part(F.col("doc_id"), buckets)).groupBy("part")
+    return grouped.cogroup(found.groupBy("part")).applyInArrow(_without(length), "doc_id long, n_words long, n_removed long, kept string")
 
 
 def repeated_passage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
