@@ -24,6 +24,7 @@ from motionframe.operators.features import window_features
 from motionframe.operators.scaling import (
     fit_scaler,
     standardize,
+    statistics_map,
     with_distance,
     with_magnitudes,
     with_raw_magnitude,
@@ -110,11 +111,11 @@ def clean_frame(
 
     ``stats`` are scaler statistics to reuse (a :func:`fit_scaler` DataFrame
     or a mapping ``axis -> (mean, stddev)``); by default they are fitted over
-    the kept rows in the same plan.  ``smooth=False`` leaves out the smoothed
+    the kept rows first and used as constants, which keeps the plan small.  ``smooth=False`` leaves out the smoothed
     columns, which the window features do not use.
     """
     rows = with_raw_magnitude(regular_rows(raw, seconds, gap, max_interval, bucket_seconds))
-    fitted = fit_scaler(rows) if stats is None else stats
+    fitted = statistics_map(fit_scaler(rows)) if stats is None else stats
     if smooth:
         from motionframe.operators.smoothing import smooth_lowess
 
@@ -225,7 +226,7 @@ def scaler_statistics(spark: SparkSession, tables: str) -> DataFrame:
 def standardize_axes(spark: SparkSession, tables: str, stats=None) -> DataFrame:
     """The nine axes of the cleaned rows, z-scored."""
     rows = regular_rows(sensor_samples(spark, tables))
-    scaled = standardize(rows, fit_scaler(rows) if stats is None else stats)
+    scaled = standardize(rows, statistics_map(fit_scaler(rows)) if stats is None else stats)
     return scaled.select("recording", "seq", *AXES)
 
 

@@ -22,7 +22,7 @@ from motionframe.operators.sequences import (
     reconstruction_error,
     sample_latent,
 )
-from motionframe.plans.cleaning import MOVING_ROWS_CTE, clean_frame
+from motionframe.plans.cleaning import MOVING_ROWS_CTE, clean_frame, regular_rows
 from motionframe.plans.labelled import encode_labels
 from motionframe.schema import SEQUENCE_LENGTH
 from motionframe.sources.tables import activity_codes, sensor_samples
@@ -36,6 +36,14 @@ def sequence_frame(spark: SparkSession, tables: str, length: int = SEQUENCE_LENG
     return coded.select(*SEQUENCE_KEY, "values", F.col("label_id").cast("int").alias("label"))
 
 
+def sequence_keys(spark: SparkSession, tables: str, length: int = SEQUENCE_LENGTH) -> DataFrame:
+    """Keys and labels of all sequences, counted from the regular rows without smoothing them."""
+    rows = regular_rows(sensor_samples(spark, tables))
+    sizes = rows.groupBy("recording", "segment").agg(F.first("activity").alias("activity"), F.count("*").alias("n")).where(F.col("n") >= length)
+    coded = encode_labels(sizes, activity_codes(spark, tables), label="activity").withColumn("label", F.col("label_id").cast("int"))
+    return coded.select("recording", "segment", F.explode(F.sequence(F.lit(0).cast("long"), F.expr(f"n div {length} - 1"))).alias("chunk"), "label")
+
+
 def make_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """Non-overlapping 512-row sequences of every cleaned segment."""
     return sequence_frame(spark, tables)
@@ -48,7 +56,7 @@ def normalize_sequences(spark: SparkSession, tables: str) -> DataFrame:
 
 def sequence_class_balance(spark: SparkSession, tables: str) -> DataFrame:
     """Sequences, recordings and segments per activity code."""
-    seqs = sequence_frame(spark, tables)
+    seqs = sequence_keys(spark, tables)
     return seqs.groupBy("label").agg(
         F.count(F.lit(1)).alias("sequences"),
         F.count_distinct("recording").alias("recordings"),
@@ -88,7 +96,7 @@ def sample_latent_codes(spark: SparkSession, tables: str, seed: int = 7) -> Data
 
 def epoch_batches(spark: SparkSession, tables: str, seed: int = 7, epoch: int = 0, size: int = 8) -> DataFrame:
     """One epoch's shuffled batches of eight labelled sequences."""
-    seqs = sequence_frame(spark, tables).where(F.col("label").isNotNull()).select(*SEQUENCE_KEY)
+    seqs = sequence_keys(spark, tables).where("label is not null").select(*SEQUENCE_KEY)
     out = batches(seqs, SEQUENCE_KEY, seed, epoch, size)
     return out.select(*SEQUENCE_KEY, "batch", "position")
 
