@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from motionframe.llm.tables import read_table, written
 
+#: A table of leaves up to this length is sent to every task; a longer one is joined by shuffling.
+FEW_LEAVES = 100_000
 #: Slices of an epoch's order whose token sums locate the end of the last epoch.
 SLICES = 1 << 16
 
@@ -96,10 +98,11 @@ def mixture(
     budgets = written(
         budgets.withColumn("whole", F.expr("budget div tokens")).withColumn("rest", F.expr("budget % tokens")).select(*keys, "whole", "rest"), "leaf-budgets"
     )
+    to_all = F.broadcast if budgets.count() <= FEW_LEAVES else lambda leaf_table: leaf_table
 
     order = F.xxhash64(F.col("doc_id"), F.lit(seed), F.col("whole"))
     slice_of = F.expr(f"pmod(place, {SLICES})")
-    last = slim.join(budgets, keys).withColumn("place", order).withColumn("slice", slice_of)
+    last = slim.join(to_all(budgets), keys).withColumn("place", order).withColumn("slice", slice_of)
     leaf = Window.partitionBy(*keys)
     upto = F.sum("tokens").over(leaf.orderBy("slice"))
     ends = (
@@ -109,7 +112,7 @@ def mixture(
         .where("upto >= rest and upto - tokens < rest")
         .select(*keys, F.col("slice").alias("end_slice"), (F.col("rest") - F.col("upto") + F.col("tokens")).alias("needed"))
     )
-    inside = last.join(ends, keys).where("slice = end_slice").withColumn("upto", F.sum("mix_tokens").over(leaf.orderBy("place", "doc_id")))
+    inside = last.join(to_all(ends), keys).where("slice = end_slice").withColumn("upto", F.sum("mix_tokens").over(leaf.orderBy("place", "doc_id")))
     cut = inside.where("upto >= needed and upto - mix_tokens < needed").select(
         *keys, "end_slice", F.struct("place", "doc_id").alias("end"), (F.col("needed") - F.col("upto") + F.col("mix_tokens")).alias("end_tokens")
     )
@@ -121,7 +124,7 @@ def mixture(
     return (
         keyed.withColumn("mix_tokens", word_count(F.col("text")))
         .where("mix_tokens > 0")
-        .join(plan, keys)
+        .join(to_all(plan), keys)
         .withColumn("place", order)
         .withColumn("slice", slice_of)
         .select(*(f"`{c}`" for c in docs.columns), "mix_tokens", F.col("whole").alias("mix_epochs"), extra.cast("long").alias("mix_extra"))
