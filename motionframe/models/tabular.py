@@ -15,6 +15,9 @@ from pyspark.ml.feature import IndexToString, StandardScaler, StringIndexer, Vec
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Levels of a tree; MLlib builds none deeper.
+MAX_DEPTH = 30
+
 
 def complete(cols) -> Column:
     """True when every column in ``cols`` is non-null (and not NaN)."""
@@ -43,9 +46,9 @@ def fit_forest(
     label: str = "activity",
     trees: int = 100,
     seed: int | None = None,
-    max_depth: int = 16,
+    max_depth: int = MAX_DEPTH,
 ) -> PipelineModel:
-    """Random forest: ``trees`` trees, Gini impurity, sqrt(p) features per split, bootstrap."""
+    """Random forest: ``trees`` trees of at most ``max_depth`` levels, Gini impurity, sqrt(p) features per split, bootstrap."""
     train = df.where(complete(features) & F.col(label).isNotNull())
     forest = RandomForestClassifier(
         numTrees=trees,

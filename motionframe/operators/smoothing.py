@@ -14,16 +14,16 @@ one task.  Non-null values of each (segment, axis) are ranked; ranks are cut
 into blocks of ``block_rows`` and each block also receives the ``k - 1`` rows
 on either side of it (its halo), which contain every neighbour window of the
 block's own rows.  Blocks are fitted in a grouped pandas function with NumPy.
-Each robustness round is one more pass: the per-segment median of |r| is an
-aggregate, joined back before the next round, and each round's fits are
-checkpointed so the rounds do not recompute each other.
+Each robustness round is one more pass: the per-segment median of |r| is found
+by :func:`exact_median`, joined back before the next round, and each round's
+fits are checkpointed so the rounds do not recompute each other.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -119,6 +119,27 @@ def _with_halo(state: DataFrame, halo: int, block_rows: int) -> DataFrame:
     return state.withColumn("_block", F.explode(targets)).where(F.col("_block") >= 0)
 
 
+def exact_median(rows: DataFrame, by: list[str], value: Column, name: str, small: int = 1000) -> DataFrame:
+    """Exact median of ``value`` per group, without gathering a large group in one task.
+
+    Approximate quantiles bracket the middle hundredth of a group of more than
+    ``small`` rows.  Values below the bracket are only counted, those above are
+    dropped, and the distinct values inside are ranked.
+    """
+    values = rows.select(*by, value.alias("_v")).where(F.col("_v").isNotNull())
+    bracket = values.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", [0.495, 0.505], 2000).alias("_q")
+    )
+    large = F.col("_n") > small
+    near = values.join(bracket, by).where(~large | (F.col("_v") <= F.col("_q")[1]))
+    below = large & (F.col("_v") < F.col("_q")[0])
+    counted = near.withColumn("_v", F.when(below, F.lit(float("-inf"))).otherwise(F.col("_v")))
+    counted = counted.groupBy(*by, "_n", "_v").agg(F.count(F.lit(1)).alias("_rows"))
+    upto = F.sum("_rows").over(Window.partitionBy(*by).orderBy("_v"))
+    middle = [F.min(F.when(F.col("_upto") >= F.expr(rank), F.col("_v"))) for rank in ("(_n + 1) div 2", "_n div 2 + 1")]
+    return counted.withColumn("_upto", upto).groupBy(*by).agg(((middle[0] + middle[1]) / 2).alias(name))
+
+
 def smooth_lowess(
     df: DataFrame,
     cols=AXES,
@@ -170,7 +191,7 @@ def smooth_lowess(
             state = fits
             break
         resid = F.abs(F.col("value") - F.col("fit"))
-        med = fits.groupBy(*SEG, "axis").agg(F.median(resid).alias("_s"))
+        med = exact_median(fits, [*SEG, "axis"], resid, "_s")
         nxt = fits.join(med, [*SEG, "axis"])
         u = resid / (F.lit(6.0) * F.col("_s"))
         bisquare = F.when(u < F.lit(1.0), F.pow(F.lit(1.0) - u * u, 2)).otherwise(F.lit(0.0))

@@ -65,11 +65,12 @@ def activity_time_summary(spark: SparkSession, tables: str) -> DataFrame:
 def segment_catalog(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct cleaned segments numbered from 1 within each activity.
 
-    Numbering runs in (recording, segment) order; each recording is a bucket,
-    so no task holds more than one recording's segments.
+    Numbering runs in (recording, segment) order.  File names begin with the
+    activity and the date, so their first 16 characters split an activity into
+    spans of about a day, each numbered by itself.
     """
     segs = regular_rows(sensor_samples(spark, tables)).select("recording", "segment", "activity").distinct()
-    numbered = position(segs, ["activity"], ["recording", "segment"], F.col("recording"), "number")
+    numbered = position(segs, ["activity"], ["recording", "segment"], F.substring("recording", 1, 16), "number")
     return numbered.select("recording", "segment", "activity", (F.col("number") + 1).alias("number"))
 
 
@@ -169,13 +170,13 @@ def channel_series_frame(clean: DataFrame) -> DataFrame:
     skip = {"time", "sampling_interval", "window"}
     features = [f.name for f in clean.schema.fields if f.dataType.typeName() == "double" and f.name not in skip]
     pieces = ", ".join(f"'{c}', `{c}`" for c in features)
-    long = clean.selectExpr(
-        "recording", "segment", "time", "activity", f"stack({len(features)}, {pieces}) AS (feature, value)"
+    means = clean.groupBy("recording", "segment", "time").agg(
+        F.first("activity").alias("activity"), *[F.avg(c).alias(c) for c in features]
     )
-    out = long.groupBy("recording", "segment", "feature", "time").agg(
-        F.avg("value").alias("value"), F.first("activity").alias("activity")
+    out = means.selectExpr(
+        "recording", "segment", f"stack({len(features)}, {pieces}) AS (feature, value)", "time", "activity"
     )
-    return out.where(F.col("value").isNotNull())
+    return out.where(F.col("value").isNotNull()).select("recording", "segment", "feature", "time", "value", "activity")
 
 
 def channel_series(spark: SparkSession, tables: str) -> DataFrame:

@@ -38,11 +38,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, state and saved models.
 
     This is the folder the cluster names in ``spark.checkpoint.dir`` (or the
-    context's checkpoint folder); without one, a folder under the session's
-    warehouse directory, which is shared storage on a cluster.
+    context's checkpoint folder).  Only a local session may go without: it uses
+    a folder under its warehouse directory.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/motionframe-work"
     return root.rstrip("/")
 
