@@ -11,12 +11,12 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +25,8 @@ from motionframe.llm.tables import read_table, written
 
 #: Labelled rows used for fitting, at most about this many, chosen by a hash of the id.
 TRAINING_ROWS = 40_000
+#: Tasks that share these few rows: fitting makes many passes, and each should be short.
+FITTING_TASKS = 4
 
 _CLASSES = {
     "upper": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ",
@@ -100,14 +102,12 @@ class RuleEnsemble:
 
     def score(self) -> Column:
         """Probability of good quality, over the columns of :func:`text_statistics`."""
-        total = F.lit(self.intercept)
-        for rule, weight in self.rules:
-            total = total + F.when(_condition(rule), weight).otherwise(0.0)
-        return 1 / (1 + F.exp(-total))
+        terms = [f"{self.intercept!r}D", *(f"if({_condition(rule)}, {weight!r}D, 0D)" for rule, weight in self.rules)]
+        return F.expr(f"1 / (1 + exp(-({' + '.join(terms)})))")
 
 
-def _condition(rule: tuple[tuple[str, bool, float], ...]) -> Column:
-    return reduce(Column.__and__, (F.col(s) > t if above else F.col(s) <= t for s, above, t in rule))
+def _condition(rule: tuple[tuple[str, bool, float], ...]) -> str:
+    return " and ".join(f"{statistic} {'>' if above else '<='} {threshold!r}D" for statistic, above, threshold in rule)
 
 
 def _paths(node, rule: tuple = ()) -> Iterator[tuple]:
@@ -122,21 +122,27 @@ def _paths(node, rule: tuple = ()) -> Iterator[tuple]:
 
 
 def fit_rules(labelled: DataFrame, trees: int = 24, depth: int = 3, penalty: float = 0.002) -> RuleEnsemble:
-    """Fit rules on statistics with a 0/1 ``label``; rows of a single class, or none, give a constant."""
+    """Fit rules on statistics with a 0/1 ``label``; a single class, no rows, or no useful split give a constant."""
+    labelled = labelled.select("label", *STATISTICS).repartition(FITTING_TASKS).cache()
     counts = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
+    good, rows = counts.get(1, 0), sum(counts.values())
+    constant = RuleEnsemble(math.log((good + 1) / (rows - good + 1)), [])
     if len(counts) < 2:
-        good, rows = counts.get(1, 0), sum(counts.values())
-        return RuleEnsemble(math.log((good + 1) / (rows - good + 1)), [])
-    assembled = VectorAssembler(inputCols=STATISTICS, outputCol="features").transform(labelled).select("label", "features", *STATISTICS).cache()
+        labelled.unpersist()
+        return constant
+    assembled = VectorAssembler(inputCols=STATISTICS, outputCol="features").transform(labelled)
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=17, subsamplingRate=0.7, minInstancesPerNode=5).fit(assembled)
     rules = list(dict.fromkeys(rule for tree in forest._java_obj.trees() for rule in _paths(tree.rootNode())))
-    matrix = assembled.select("label", F.array(*(_condition(rule).cast("double") for rule in rules)).alias("met"))
-    from pyspark.ml.functions import array_to_vector
-
-    fitted = LogisticRegression(elasticNetParam=1.0, regParam=penalty, maxIter=60, standardization=False).fit(
-        matrix.select("label", array_to_vector("met").alias("features"))
-    )
-    assembled.unpersist()
+    if not rules:
+        labelled.unpersist()
+        return constant
+    met = F.expr(f"array({', '.join(f'double({_condition(rule)})' for rule in rules)})")
+    # rows that meet the same rules count as one with a weight, so each of the many passes is one short task
+    patterns = assembled.groupBy("label", met.alias("met")).agg(F.count("*").cast("double").alias("weight")).coalesce(1)
+    patterns = patterns.select("label", "weight", array_to_vector("met").alias("features")).cache()
+    fitted = LogisticRegression(elasticNetParam=1.0, regParam=penalty, maxIter=60, standardization=False, weightCol="weight").fit(patterns)
+    patterns.unpersist()
+    labelled.unpersist()
     return RuleEnsemble(float(fitted.intercept), [(rule, float(w)) for rule, w in zip(rules, fitted.coefficients) if w])
 
 
