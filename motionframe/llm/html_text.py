@@ -37,13 +37,16 @@ IMPLIED = {
     "option": ({"option"}, {"select"}),
     "optgroup": ({"optgroup", "option"}, {"select"}),
 }
+#: What may stand in a head; anything else ends it.
+HEAD = set("html head base basefont bgsound link meta title noscript noframes style script template".split())
 #: An end tag closes nothing beyond the cell or table it stands in.
 CELLS = {"td", "th", "caption", "table"}
 #: Tables nested deeper than this are laid out as plain blocks.
 NESTED = 20
 
 _HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
-_SPACE = re.compile(r"[ \t\n\r\f]+")
+_BLANK = " \t\n\r\f"
+_SPACE = re.compile(f"[{_BLANK}]+")
 
 
 class Element:
@@ -75,9 +78,15 @@ class _Tree(HTMLParser):
             if self.open[k].tag in beyond:
                 return
 
+    def _end_head(self) -> None:
+        if self.open[-1].tag == "head":
+            self.open.pop()
+
     def handle_starttag(self, tag, attrs):
         if tag == "body":
             self._close({"head"}, set())
+        elif tag not in HEAD:
+            self._end_head()
         if tag in IMPLIED:
             self._close(*IMPLIED[tag])
         elif tag in BLOCKS:
@@ -97,6 +106,8 @@ class _Tree(HTMLParser):
             self._close({tag}, CELLS - {tag} if tag not in {"table", "tr", "thead", "tbody", "tfoot"} else {"table"} - {tag})
 
     def handle_data(self, data):
+        if data.strip(_BLANK):
+            self._end_head()
         self.open[-1].children.append(data)
 
 

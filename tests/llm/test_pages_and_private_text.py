@@ -18,6 +18,12 @@ def test_layout_of_lists_tables_and_hidden_parts():
     ]
 
 
+def test_head_without_end_tag():
+    assert visible_text("<html><head><title>T</title><h1>Hi</h1><p>Text") == "Hi\n\nText"
+    assert visible_text("<head>\n<meta charset=utf-8><script>no</script>\nText <b>here</b>") == "Text here"
+    assert visible_text("<head><noscript><p>no</p></noscript><style>no</style></head><body>Text") == "Text"
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "<div>" * 3000 + "deep"), (4, "u", "<table><tr><td>" * 200 + "x"), (4, "u", "</p></td><li>&nbsp;&bogus; <")]
     found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
