@@ -37,6 +37,11 @@ IMPLIED = {
     "option": ({"option"}, {"select"}),
     "optgroup": ({"optgroup", "option"}, {"select"}),
 }
+#: Start tag of a table part: the elements it stands in, besides a table.  All that is open within them ends.
+SECTIONS = {"thead", "tbody", "tfoot"}
+PARTS = {"td": {"tr"}, "th": {"tr"}, "tr": SECTIONS, "col": {"colgroup"}, **dict.fromkeys(("caption", "colgroup", *SECTIONS), set())}
+#: Elements that hold nothing but table parts.
+FRAMES = SECTIONS | {"table", "tr", "colgroup"}
 #: What may stand in a head; anything else ends it.
 HEAD = set("html head base basefont bgsound link meta title noscript noframes style script template".split())
 #: An end tag closes nothing beyond the cell or table it stands in.
@@ -78,6 +83,17 @@ class _Tree(HTMLParser):
             if self.open[k].tag in beyond:
                 return
 
+    def _innermost(self, tags: set[str]) -> int:
+        """Place of the innermost open element with one of ``tags``; 0 if there is none."""
+        return next((k for k in range(len(self.open) - 1, 0, -1) if self.open[k].tag in tags), 0)
+
+    def _leave_table(self) -> None:
+        """What stands between the parts of a table goes before it, as browsers show it, in a block of its own."""
+        if self.open[-1].tag in FRAMES and (k := self._innermost({"table"})):
+            block = Element("div", {})
+            self.open[k - 1].children.insert(-1, block)
+            self.open.append(block)
+
     def _end_head(self) -> None:
         if self.open[-1].tag == "head":
             self.open.pop()
@@ -87,10 +103,18 @@ class _Tree(HTMLParser):
             self._close({"head"}, set())
         elif tag not in HEAD:
             self._end_head()
-        if tag in IMPLIED:
+        if tag == "table":
+            self._close({"table"}, {"td", "th", "caption", "template"})
+        if tag in PARTS and (k := self._innermost(PARTS[tag] | {"table", "template"})):
+            del self.open[k + 1 :]
+            if tag in {"td", "th"} and self.open[k].tag in FRAMES - {"tr"}:
+                self.handle_starttag("tr", [])
+        elif tag in IMPLIED:
             self._close(*IMPLIED[tag])
         elif tag in BLOCKS:
             self._close({"p"}, CELLS | {"button"})
+        if tag not in PARTS:
+            self._leave_table()
         element = Element(tag, dict(attrs))
         self.open[-1].children.append(element)
         if tag not in VOID:
@@ -108,6 +132,7 @@ class _Tree(HTMLParser):
     def handle_data(self, data):
         if data.strip(_BLANK):
             self._end_head()
+            self._leave_table()
         self.open[-1].children.append(data)
 
 
@@ -159,7 +184,7 @@ def _table(table: Element, nested: int) -> Iterator[str]:
         child = todo.pop()
         if isinstance(child, str) or child.hidden:
             continue
-        if child.tag in {"thead", "tbody", "tfoot"}:
+        if child.tag in SECTIONS:
             todo += reversed(child.children)
         elif child.tag == "tr":
             rows.append([c for c in child.children if isinstance(c, Element) and c.tag in {"td", "th"} and not c.hidden])

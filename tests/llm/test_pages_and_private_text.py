@@ -24,6 +24,13 @@ def test_head_without_end_tag():
     assert visible_text("<head><noscript><p>no</p></noscript><style>no</style></head><body>Text") == "Text"
 
 
+def test_text_between_the_parts_of_a_table():
+    assert visible_text("<table><tr><form><td>a<td>b</form></tr><form><tr><td>c<td>d</form></table>") == "a  b\nc  d"
+    assert visible_text("x<table>Some <b>bold</b> text<tr>loose<td>a</td><div>more</div><td>b</table>y").split("\n") == ["x", "Some bold text", "loose", "more", "", "a  b", "", "y"]
+    assert visible_text("<table><td>a<td>b<tr><td>c<table><tr><td>in</table></table>").split("\n") == ["a   b", "c", "", "in"]
+    assert visible_text("<table><tr><td>a<tr><table><tr><td>b</table>") == "a\n\nb"
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "<div>" * 3000 + "deep"), (4, "u", "<table><tr><td>" * 200 + "x"), (4, "u", "</p></td><li>&nbsp;&bogus; <")]
     found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
