@@ -21,7 +21,7 @@ from motionframe.llm.tables import read_table
 #: Elements without content.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that browsers do not show.
-UNSEEN = set("head title script style template noscript datalist iframe object audio video canvas svg math".split())
+UNSEEN = set("head title script style template noscript datalist iframe object audio video canvas annotation annotation-xml".split())
 #: Elements set apart by a blank line, and those that only start a new line.
 SPACED = set("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure fieldset".split())
 BLOCKS = SPACED | set("address article aside body caption center dd details div dt fieldset figcaption footer form header hr html legend li main menu nav section summary tr".split())
@@ -37,6 +37,14 @@ IMPLIED = {
     "option": ({"option"}, {"select"}),
     "optgroup": ({"optgroup", "option"}, {"select"}),
 }
+#: Parts of a drawing that are not shown where they stand.
+UNDRAWN = set("defs symbol desc metadata clippath mask pattern marker".split())
+#: Elements of drawings and formulas that hold ordinary HTML.
+HOLDS_HTML = set("foreignobject desc title annotation-xml mi mo mn ms mtext".split())
+#: HTML elements that end an open drawing or formula.
+ENDS_FOREIGN = set(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta nobr ol p pre ruby s small span strong strike sub sup table tt u ul var".split()
+)
 #: Start tag of a table part: the elements it stands in, besides a table.  All that is open within them ends.
 SECTIONS = {"thead", "tbody", "tfoot"}
 PARTS = {"td": {"tr"}, "th": {"tr"}, "tr": SECTIONS, "col": {"colgroup"}, **dict.fromkeys(("caption", "colgroup", *SECTIONS), set())}
@@ -55,15 +63,38 @@ _SPACE = re.compile(f"[{_BLANK}]+")
 
 
 class Element:
-    __slots__ = ("tag", "attributes", "children")
+    __slots__ = ("tag", "attributes", "children", "foreign")
 
-    def __init__(self, tag: str, attributes: dict[str, str | None]):
+    def __init__(self, tag: str, attributes: dict[str, str | None], foreign: bool = False):
         self.tag, self.attributes, self.children = tag, attributes, []
+        self.foreign = foreign or tag in {"svg", "math"}  # part of a drawing or formula
+
+    @property
+    def holds_foreign(self) -> bool:
+        return self.foreign and self.tag not in HOLDS_HTML
 
     @property
     def hidden(self) -> bool:
         return self.tag in UNSEEN or "hidden" in self.attributes or bool(_HIDING.search(self.attributes.get("style") or ""))
 
+    def shown(self) -> list[Element | str]:
+        """The children as a reader sees them: of a drawing only its texts, and fractions with a slash."""
+        if self.tag == "mfrac":
+            above, *below = [c for c in self.children if isinstance(c, Element)] or [""]
+            return [above, *(x for c in below for x in ("/", c))]
+        if self.tag != "svg":
+            return self.children
+        found, todo = [], self.children[::-1]
+        while todo:
+            child = todo.pop()
+            if isinstance(child, str) or child.hidden or child.tag in UNDRAWN or child.attributes.get("display") == "none":
+                continue
+            if child.tag in {"text", "foreignobject"}:
+                found += [" ", child, " "]
+            else:
+                todo += reversed(child.children)
+        return found
+
     def number(self, name: str, most: int) -> int:
         value = self.attributes.get(name) or ""
         return max(1, min(int(value[:6]), most)) if value.isascii() and value.isdigit() else 1
@@ -99,6 +130,8 @@ class _Tree(HTMLParser):
             self.open.pop()
 
     def handle_starttag(self, tag, attrs):
+        while tag in ENDS_FOREIGN and self.open[-1].holds_foreign:
+            self.open.pop()
         if tag == "body":
             self._close({"head"}, set())
         elif tag not in HEAD:
@@ -115,13 +148,15 @@ class _Tree(HTMLParser):
             self._close({"p"}, CELLS | {"button"})
         if tag not in PARTS:
             self._leave_table()
-        element = Element(tag, dict(attrs))
+        element = Element(tag, dict(attrs), self.open[-1].holds_foreign)
         self.open[-1].children.append(element)
         if tag not in VOID:
             self.open.append(element)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
+        if tag not in VOID and self.open[-1].foreign:
+            self.open.pop()
 
     def handle_endtag(self, tag):
         if tag == "br":
@@ -241,7 +276,7 @@ def render(root: Element, nested: int = 0) -> list[str]:
                 page.add(line)
             page.apart = True
             continue
-        if tag in {"td", "th"} and page.line:
+        if (tag in {"td", "th", "mtd"} or tag == "tspan" and "x" in node.attributes) and page.line:
             page.write(" ")
         if tag in {"ul", "ol", "menu"}:
             page.lists.append(node.number("start", 999_999) - 1 if tag == "ol" else None)
@@ -251,7 +286,7 @@ def render(root: Element, nested: int = 0) -> list[str]:
             page.mark = "- " if page.lists[-1] is None else f"{page.lists[-1]}. "
         page.exact += tag == "pre"
         todo.append((node, True))
-        todo += ((child, False) for child in reversed(node.children))
+        todo += ((child, False) for child in reversed(node.shown()))
     page.end_line()
     while page.lines and not page.lines[-1].strip():
         page.lines.pop()

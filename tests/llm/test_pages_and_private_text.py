@@ -31,6 +31,15 @@ def test_text_between_the_parts_of_a_table():
     assert visible_text("<table><tr><td>a<tr><table><tr><td>b</table>") == "a\n\nb"
 
 
+def test_formulas_and_drawings():
+    formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mfrac><mn>1</mn> <mn>2</mn></mfrac></mrow><annotation>no</annotation></semantics></math>"
+    assert visible_text(f"<p>If {formula}, stop") == "If x=1/2, stop"
+    drawing = "<svg><title>no</title><defs><text>no</text></defs><g><path d=''/><text>Jan</text><text>Feb <tspan>1</tspan></text></g>no</svg>"
+    assert visible_text(f"<p>Sales {drawing} rose") == "Sales Jan Feb 1 rose"
+    assert visible_text("<div><a><svg/>Home</a> <math/>page</div>") == "Home page"
+    assert visible_text("<div><svg><path><p>Text</div>") == "Text"
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "<div>" * 3000 + "deep"), (4, "u", "<table><tr><td>" * 200 + "x"), (4, "u", "</p></td><li>&nbsp;&bogus; <")]
     found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
