@@ -34,13 +34,34 @@ GIVEN = {
 SYLLABLES = {"latin": "bar del fan gor hol kem lin mor nel pas ran sol tam vel wen zor".split(), "cyrillic": "бар вел гор дон зор кам лин мор нел пас ран сол там фел хол шин".split()}
 
 _TITLE = rf"\b(?:{'|'.join(FEMALE + MALE)})\.? "
+#: International account numbers: groups of four, the last one shorter in most countries.  A short group of letters alone
+#: belongs to the number only in those of Mauritius and the Seychelles, which end in a currency.
+_IBAN = (
+    r"(?:MU|SC)\d{2}(?: ?[A-Z0-9]{4}){6} ?[A-Z]{2,3}"
+    r"|[A-Z]{2}\d{2}(?=(?: ?[A-Z0-9]){11})(?: ?[A-Z0-9]{4}){2,7}(?:[A-Z0-9]{1,3}| (?=[A-Z]{0,2}\d)[A-Z0-9]{1,3})?"
+)
+_PHONES = [
+    r"(?:\+?\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3}[ .-]?\d{2}[ .-]?\d{2}",
+    # with a country code: numbers of known length first, so that a figure after them stays
+    r"\+(?:[17]|44)(?: ?\(0\))?(?:[ ./-]?\d){10}",
+    r"\+3[34](?: ?\(0\))?(?:[ ./-]?\d){9}",
+    r"\+\d{1,3}(?: ?\(0\))?(?:[ ./-]?\d){6,12}",
+    # North America; Russia
+    r"(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}",
+    r"8[ -]\d{3}[ -]\d{3}[ -]\d{2}[ -]?\d{2}",
+    # France; Britain and Germany; Spain
+    *(rf"0[1-9](?:{mark}\d{{2}}){{4}}" for mark in (" ", r"\.", "-")),
+    r"\(?0\d{1,4}(?:\) ?|[ /-])\d{3,4} ?\d{3,4}",
+    r"[679]\d{2}(?: \d{3}){2}|[679]\d{2}(?: \d{2}){3}|9\d \d{3} \d{2} \d{2}",
+    r"\d{10,12}",
+]
 #: Kinds of entities in order of precedence, as Java patterns.
 KINDS = {
     "email": r"(?<![\w.+-])[\w.+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "secret": r"(?<=(?i:token|key|secret|password|passwd|pwd)[\"']?\s?[=:]\s?[\"']?)[A-Za-z0-9+/_-]{8,}+=*",
     "ip": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)",
-    "account": r"(?<!\w)(?:[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}|\d{4}(?:[ -]\d{4}){3}|\d{13,19}|\d{3}-\d{2}-\d{4})(?!\w)",
-    "phone": r"(?<!\w)(?:(?:\+?\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3}[ .-]?\d{4}|\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}|\d{3}[.-]\d{3}[.-]\d{4}|\d{10,12})(?!\w)",
+    "account": rf"(?<!\w)(?:{_IBAN}|\d{{4}}(?:[ -]\d{{4}}){{3}}|\d{{13,19}}|\d{{3}}-\d{{2}}-\d{{4}})(?!\w)",
+    "phone": rf"(?<!\w)(?:{'|'.join(_PHONES)})(?!\w)",
     "name": rf"{_TITLE}\p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
 }
 ANY = "|".join(KINDS.values())

@@ -76,6 +76,23 @@ def test_stand_ins_keep_kind_format_and_identity(spark):
     assert other and other[3] == other[4].replace("-", "") != "4845168114407329" and other[5].lower() == name[6]
 
 
+def test_account_and_phone_formats(spark):
+    # made up or published as examples; none is anyone's
+    accounts = """DE89370400440532013000|DE89 3704 0044 0532 0130 00|GB29NWBK60161331926819|GB29 NWBK 6016 1331 9268 19|FR1420041010050500013M02606
+        |FR14 2004 1010 0505 0001 3M02 606|ES91 2100 0418 4502 0005 1332|NO93 8601 1117 947|BE68539007547034|MU17 BOMM 0101 1010 3030 0200 000M UR"""
+    phones = """06 12 34 56 78|06.12.34.56.78|+33 6 12 34 56 78|663 555 6869|1 663 555 6869|+1 663 555 6869|020 7946 0958|07700 900123|+44 (0)20 7946 0958
+        |+44 20 7946 0958|030 1234567|0171/1234567|(030) 1234567|+49 30 12345678|612 345 678|612 34 56 78|91 123 45 67|+34 612 345 678|8 912 345-67-89|8 (912) 345-67-89|+7 912 345-67-89"""
+    written = [x.strip() for x in f"{accounts}|{phones}".split("|")]
+    kept = ["On 01.02.2003 12:30", "from 05-06-2019 to 07-06-2019", "pi is 3.14159265", "1 234 567 people", "AT61 1904 3002 3457 3201 IS"]
+    rows = [(k, f"Use {x} or 2 others") for k, x in enumerate(written)] + [(100 + k, x) for k, x in enumerate(kept)]
+    found = {r.doc_id: r for r in replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()}
+    for k, x in enumerate(written):
+        new = re.fullmatch(r"Use (.*) or 2 others", found[k].text)[1]
+        assert found[k].n_replaced == 1 and re.sub(r"\w", "", new) == re.sub(r"\w", "", x), (x, new)
+        assert new[-3:] != x[-3:] or new[-6:-3] != x[-6:-3], (x, new)
+    assert [found[100 + k].text for k in range(4)] == kept[:4] and found[104].text.endswith(" IS")
+
+
 def test_stand_ins_are_distinct(spark):
     names = [("name-latin-f", f"Name{k}") for k in range(120)] + [("name-latin-f", "Anna")]
     found = assign(spark.createDataFrame(names, "kind string, canonical string"), "key").collect()
