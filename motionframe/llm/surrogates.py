@@ -3,6 +3,7 @@
 Each kind of entity gets a stand-in of its own kind and format: digits stay
 digits in the same places, capital letters stay capital, a name keeps its
 title, and its given name is replaced by one of the same gender and script.
+People are found by their titles, and then wherever the same text names them.
 Stand-ins come from a keyed hash, so an entity has the same one everywhere,
 also where it is written differently, and cannot be told without the key.
 Before any text changes, all stand-ins are checked: no two entities share one,
@@ -21,19 +22,26 @@ from pyspark.sql import functions as F
 from motionframe.llm.tables import read_table, written
 
 #: Titles by the gender they tell, in English, German, French, Spanish and Russian.
-FEMALE = ["Mrs", "Ms", "Miss", "Frau", "Mme", "Madame", "Señora", "Sra", "Госпожа", "госпожа"]
-MALE = ["Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин", "господин"]
+FEMALE = "Mrs Ms Miss Lady Frau Fräulein Mme Madame Mlle Mademoiselle Señora Sra Señorita Srta Doña Dra Doctora Profesora Госпожа госпожа".split()
+MALE = "Mr Sir Herr Herrn Monsieur Señor Sr Господин господин".split() + [r"M(?=\.)"]
+#: Titles that tell no gender.
+NEUTRAL = "Mx Dr Doctor Doktor Docteur Prof Professor Professeur Profesor Доктор доктор Профессор профессор".split()
 #: Given names by script and gender.
 GIVEN = {
     ("latin", "f"): "Anna Clara Elena Emma Julia Laura Lena Maria Nina Nora Paula Rosa Sara Sofia Vera Alma".split(),
     ("latin", "m"): "Adam Anton Bruno Daniel David Felix Hugo Jonas Leo Lucas Marco Martin Oscar Paul Simon Victor".split(),
+    ("latin", "n"): "Alex Ariel Charlie Chris Dominique Jamie Jona Kim Luca Maxime Morgan Noa Robin Sam Sascha Toni".split(),
     ("cyrillic", "f"): "Анна Вера Дарья Елена Инна Ирина Лидия Мария Нина Ольга Софья Юлия".split(),
     ("cyrillic", "m"): "Антон Борис Виктор Глеб Денис Егор Иван Лев Максим Олег Павел Юрий".split(),
+    ("cyrillic", "n"): "Валя Женя Мика Паша Саша Слава Тоша Шура".split(),
 }
 #: Syllables of made-up names.
 SYLLABLES = {"latin": "bar del fan gor hol kem lin mor nel pas ran sol tam vel wen zor".split(), "cyrillic": "бар вел гор дон зор кам лин мор нел пас ран сол там фел хол шин".split()}
 
-_TITLE = rf"\b(?:{'|'.join(FEMALE + MALE)})\.? "
+#: One title or several, and initials.
+_TITLE = rf"(?<![\p{{L}}\p{{N}}_])(?:(?:{'|'.join(FEMALE + MALE + NEUTRAL)})\.? )+(?:\p{{Lu}}\. ?)*"
+#: A part of a name, without the ending of a possessive.
+_NAME = r"(?=\p{Lu}['\p{L}-])\p{Lu}\p{L}*(?:['-](?!s(?!\p{L}))\p{L}+)*"
 #: International account numbers: groups of four, the last one shorter in most countries.  A short group of letters alone
 #: belongs to the number only in those of Mauritius and the Seychelles, which end in a currency.
 _IBAN = (
@@ -62,7 +70,7 @@ KINDS = {
     "ip": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)",
     "account": rf"(?<!\w)(?:{_IBAN}|\d{{4}}(?:[ -]\d{{4}}){{3}}|\d{{13,19}}|\d{{3}}-\d{{2}}-\d{{4}})(?!\w)",
     "phone": rf"(?<!\w)(?:{'|'.join(_PHONES)})(?!\w)",
-    "name": rf"{_TITLE}\p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
+    "name": rf"{_TITLE}{_NAME}(?: {_NAME})?",
 }
 ANY = "|".join(KINDS.values())
 #: What every entity contains; texts without it are not searched.
@@ -75,22 +83,48 @@ def _pick(values: list[str], random: Column, at: int) -> Column:
     return F.element_at(F.array(*map(F.lit, values)), number % len(values) + 1)
 
 
+def _canonical_name(word: Column) -> Column:
+    return F.initcap(F.lower(word))
+
+
+def _named(entity: Column) -> Column:
+    """A titled name as (kind, as written, canonical) parts."""
+    words = F.split(F.regexp_replace(entity, "^" + _TITLE, ""), " ")
+    title = F.regexp_extract(entity, "^" + _TITLE, 0)
+    told = lambda titles: title.rlike(rf"(?<!\p{{L}})(?:{'|'.join(titles)})(?!\p{{L}})")
+    gender = F.when(told(FEMALE), "f").when(told(MALE), "m").otherwise("n")
+
+    def part(word: Column, at: Column) -> Column:
+        script = F.when(word.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
+        role = F.when((F.size(words) > 1) & (at == 0), gender).otherwise("surname")
+        return F.struct(F.concat_ws("-", F.lit("name"), script, role).alias("kind"), word.alias("written"), _canonical_name(word).alias("canonical"))
+
+    return F.transform(words, part)
+
+
+def _people() -> Column:
+    """Parts of all titled names in ``text``."""
+    return F.array_sort(F.array_distinct(F.flatten(F.transform(F.regexp_extract_all("text", F.lit(KINDS["name"]), F.lit(0)), _named))))
+
+
+def _searched(people: Column) -> Column:
+    """The pattern of all entities in a text that names ``people``, who count there without a title too."""
+    words = F.array_distinct(F.flatten(F.transform(people, lambda p: F.array(p["written"], F.upper(p["written"])))))
+    one = F.concat(F.lit("(?:"), F.array_join(words, "|"), F.lit(r")(?![\p{L}\p{N}_])"))
+    return F.when(F.size(people) > 0, F.concat(F.lit(ANY + r"|(?<![\p{L}\p{N}_])"), one, F.lit("(?: "), one, F.lit(")*"))).otherwise(F.lit(ANY))
+
+
 def _parts() -> Column:
     """An entity as (kind, as written, canonical) parts; only names have several."""
-    entity = F.col("entity")
+    entity, people = F.col("entity"), F.col("people")
     kind = reduce(lambda rest, k: F.when(entity.rlike(rf"^(?:{KINDS[k]})\z"), k).otherwise(rest), [k for k in reversed(KINDS) if k != "secret"], F.lit("secret"))
     compact = F.upper(F.regexp_replace(entity, r"[^0-9A-Za-z]", ""))
     canonical = F.when(kind == "email", F.lower(entity)).when(kind.isin("account", "phone"), compact).otherwise(entity)
     whole = F.array(F.struct(kind.alias("kind"), entity.alias("written"), canonical.alias("canonical")))
-    words = F.split(F.regexp_replace(entity, "^" + _TITLE, ""), " ")
-    gender = F.when(entity.rlike(rf"^(?:{'|'.join(FEMALE)})\b"), "f").otherwise("m")
-
-    def named(word: Column, at: Column) -> Column:
-        script = F.when(word.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
-        role = F.when((F.size(words) > 1) & (at == 0), gender).otherwise("surname")
-        return F.struct(F.concat_ws("-", F.lit("name"), script, role).alias("kind"), word.alias("written"), F.initcap(F.lower(word)).alias("canonical"))
-
-    return F.when(kind == "name", F.transform(words, named)).otherwise(whole)
+    words = F.split(entity, " ")
+    known = lambda word: F.filter(people, lambda p: p["canonical"] == _canonical_name(word))
+    untitled = F.transform(words, lambda w: F.struct(known(w)[0]["kind"].alias("kind"), w.alias("written"), _canonical_name(w).alias("canonical")))
+    return F.when(kind == "name", _named(entity)).when((F.size(people) > 0) & F.forall(words, lambda w: F.size(known(w)) > 0), untitled).otherwise(whole)
 
 
 def _stand_in(key: str, attempt: int) -> Column:
@@ -127,7 +161,7 @@ def _stand_in(key: str, attempt: int) -> Column:
     for script, syllables in SYLLABLES.items():
         surname = F.initcap(F.concat(*(_pick(syllables, random, k) for k in range(3 + attempt))))
         made = made.when(kind == f"name-{script}-surname", surname)
-        for gender in "fm":
+        for gender in "fmn":
             given = _pick(GIVEN[script, gender], random, 0)
             if attempt:  # a compound name, once the single ones are taken
                 given = F.concat_ws("-", given, *(_pick(GIVEN[script, gender], random, k) for k in range(1, 1 + attempt)))
@@ -172,7 +206,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     columns pass through; one already named n_replaced is replaced.
     """
     docs = docs.drop("n_replaced")
-    found = docs.where(F.col("text").rlike(HINT)).select("doc_id", F.posexplode(F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).alias("at", "entity"))
+    hinted = docs.where(F.col("text").rlike(HINT)).select("doc_id", "text", _people().alias("people"))
+    found = hinted.select("doc_id", "people", F.posexplode(F.regexp_extract_all("text", _searched(F.col("people")), F.lit(0))).alias("at", "entity"))
     parts = found.select("doc_id", "at", "entity", F.posexplode(_parts()).alias("part", "p")).select("doc_id", "at", "entity", "part", "p.*")
     parts = written(parts, "entity-parts")
     replaced = (
@@ -184,7 +219,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         .groupBy(F.col("doc_id").alias("__id"))
         .agg(F.array_sort(F.collect_list(F.struct("at", "new"))).alias("__new"))
     )
-    between = F.split("text", ANY, -1)
+    between = F.split("text", _searched(_people()), -1)
     rebuilt = F.array_join(F.flatten(F.zip_with(between, F.concat(F.col("__new.new"), F.array(F.lit(""))), lambda a, b: F.array(a, b))), "")
     text = F.when(F.col("__new").isNull(), F.col("text")).otherwise(rebuilt)
     return docs.join(replaced, F.col("doc_id") == F.col("__id"), "left").select(

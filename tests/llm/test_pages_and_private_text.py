@@ -93,6 +93,20 @@ def test_account_and_phone_formats(spark):
     assert [found[100 + k].text for k in range(4)] == kept[:4] and found[104].text.endswith(" IS")
 
 
+def test_people_are_replaced_without_their_title_too(spark):
+    rows = [
+        (1, "Smith? Mr. John Smith called. John Smith said that SMITH and Smithson met; Smith's car left."),
+        (2, "John Smith is not titled here."),
+        (3, "Frau Dr. Anna Schmidt und Prof. K. Weber. Weber fragt Anna, M. Dupont et Профессор Иванов. Иванов"),
+    ]
+    found = {r.doc_id: r for r in replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()}
+    first = re.fullmatch(r"(\w+)\? Mr\. (\w+) \1 called\. \2 \1 said that (\w+) and Smithson met; \1's car left\.", found[1].text)
+    assert first and first[1] != "Smith" and first[2] != "John" and first[3] == first[1].upper() and found[1].n_replaced == 5
+    assert found[2].text == rows[1][1]
+    third = re.fullmatch(r"Frau Dr\. (\w+) (\w+) und Prof\. K\. (\w+)\. \3 fragt \1, M\. (\w+) et Профессор (\w+)\. \5", found[3].text)
+    assert third and not set(third.groups()) & {"Anna", "Schmidt", "Weber", "Dupont", "Иванов"}
+
+
 def test_stand_ins_are_distinct(spark):
     names = [("name-latin-f", f"Name{k}") for k in range(120)] + [("name-latin-f", "Anna")]
     found = assign(spark.createDataFrame(names, "kind string, canonical string"), "key").collect()
