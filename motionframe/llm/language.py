@@ -25,8 +25,10 @@ from motionframe.llm.tables import read_table, written
 
 #: Runs of four bytes are counted in this many slots.
 SLOTS = 1 << 13
-#: Languages with a smaller share of the labelled documents are left out, so there are at most 100.
-LEAST_SHARE = 0.01
+#: Languages counted at once by a task, which bounds its memory.
+COUNTED = 256
+#: Probabilities below this add nothing to a count of pages, beside what it borrows.
+NOTHING = 1e-20
 #: Runs that count as evidence: long texts say no more than this many independent ones.
 MOST_RUNS = 60
 #: Pages' worth of belief that a host takes from its site, a site from all pages, and any count from the average.
@@ -46,30 +48,40 @@ def run_slots(text: bytes) -> np.ndarray:
     return ((runs * np.uint32(2654435761)) >> np.uint32(32 - 13)).astype(np.int64)
 
 
-def _count(languages: list[str]):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((len(languages), SLOTS), np.int64)
-        for piece in pieces(batches, "text"):
-            named = piece.column("lang").to_pylist()
-            for k, language in enumerate(languages):
-                own = piece.column("text").filter(pa.array([n == language for n in named]))
-                total[k] += np.bincount(run_slots(b"\n".join(t.as_buffer().to_pybytes() for t in own if t.is_valid)), minlength=SLOTS)
-        k, slot = np.nonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(k, pa.int32()), pa.array(slot, pa.int32()), pa.array(total[k, slot])], names=["k", "slot", "n"])
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(lang, slot, n) rows: how often the texts of a language have a slot."""
+    totals: dict[str, np.ndarray] = {}
 
-    return run
+    def rows() -> Iterator[pa.RecordBatch]:
+        for language, total in totals.items():
+            slot = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array([language] * len(slot), pa.string()), pa.array(slot, pa.int32()), pa.array(total[slot])], names=["lang", "slot", "n"])
+        totals.clear()
+
+    for piece in pieces(batches, "text"):
+        texts: dict[str, list[bytes]] = {}
+        for language, text in zip(piece.column("lang").to_pylist(), piece.column("text")):
+            texts.setdefault(language, []).append(text.as_buffer().to_pybytes())
+        for language, own in texts.items():
+            if language not in totals:
+                if len(totals) == COUNTED:
+                    yield from rows()
+                totals[language] = np.zeros(SLOTS, np.int64)
+            totals[language] += np.bincount(run_slots(b"\n".join(own)), minlength=SLOTS)
+    yield from rows()
 
 
 def learn_languages(docs: DataFrame) -> tuple[list[str], np.ndarray]:
-    """Languages of the labelled documents and the log-probability of each slot in each."""
+    """All languages of the labelled documents and the log-probability of each slot in each."""
     docs = docs.where("lang is not null and text is not null").select("lang", "text")
-    shares = docs.groupBy("lang").count()
-    total = shares.agg(F.sum("count")).first()[0] or 0
-    languages = sorted(r["lang"] for r in shares.where(F.col("count") >= LEAST_SHARE * total).collect())
-    counts = np.ones((len(languages), SLOTS))
-    for k, slot, n in docs.mapInArrow(_count(languages), "k int, slot int, n long").groupBy("k", "slot").agg(F.sum("n")).collect():
-        counts[k, slot] += n
-    return languages, np.log(counts / counts.sum(1, keepdims=True))
+    languages = sorted(r["lang"] for r in docs.select("lang").distinct().collect())
+    counts = np.ones((len(languages), SLOTS), np.float32)
+    found = docs.mapInArrow(_count, "lang string, slot int, n long").groupBy("lang", "slot").agg(F.sum("n").alias("n")).toArrow()
+    named = found.column("lang").combine_chunks().dictionary_encode()
+    place = {language: k for k, language in enumerate(languages)}
+    k = np.array([place[x] for x in named.dictionary.to_pylist()], np.int64)[named.indices.to_numpy()]
+    counts[k, found.column("slot").to_numpy()] += found.column("n").to_numpy()
+    return languages, np.log(counts / counts.sum(1, keepdims=True, dtype=np.float64)).astype(np.float32)
 
 
 def address_parts(url: str | None) -> tuple[str | None, str | None, str | None]:
@@ -92,7 +104,8 @@ def _read(model: np.ndarray):
             rows = []
             for html, url in zip(piece.column("html").to_pylist(), piece.column("url").to_pylist()):
                 slots = run_slots((visible_text(html) or "").encode())
-                mean = model[:, slots].mean(1) if len(slots) else np.zeros(len(model))
+                seen, times = np.unique(slots, return_counts=True)
+                mean = model[:, seen] @ (times / max(1, len(slots)))
                 text = mean * min(len(slots), MOST_RUNS)
                 text -= np.logaddexp.reduce(text)
                 declared = _DECLARED.search((html or "")[:100_000])
@@ -104,9 +117,11 @@ def _read(model: np.ndarray):
     return run
 
 
-def _beliefs(pages: DataFrame, key: str, n: int) -> DataFrame:
-    """Expected number of pages in each language, by the text alone, for each value of ``key``."""
-    return pages.where(F.col(key).isNotNull()).groupBy(key).agg(F.array(*(F.sum(F.exp(F.col("text")[k])) for k in range(n))).alias(f"{key}_pages"))
+def _beliefs(pages: DataFrame, key: str) -> DataFrame:
+    """Expected number of pages in each language (by its place), by the text alone, and of all, for each value of ``key``."""
+    likely = pages.where(F.col(key).isNotNull()).select(key, F.posexplode("text").alias("k", "p")).withColumn("p", F.exp("p")).where(F.col("p") > NOTHING)
+    counts = likely.groupBy(key, "k").agg(F.sum("p").alias("n"))
+    return counts.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("k", "n"))).alias(f"{key}_pages"), F.sum("n").alias(f"{key}_total"))
 
 
 def identify(pages: DataFrame, languages: list[str], model: np.ndarray) -> DataFrame:
@@ -124,32 +139,33 @@ def identify(pages: DataFrame, languages: list[str], model: np.ndarray) -> DataF
         return pages.select("page_id", "url", nothing.alias("lang"), F.lit(0.0).alias("confidence"), nothing.alias("text_lang"), nothing.alias("declared"))
     n = len(languages)
     read = written(pages.select("page_id", "url", "html").mapInArrow(_read(model), "page_id long, url string, host string, site string, suffix string, declared string, text array<double>"), "page-evidence")
-    overall = read.agg(*(F.sum(F.exp(F.col("text")[k])) for k in range(n))).first()
-    overall = [x or 0.0 for x in overall]
-    total = sum(overall) or 1.0
+    counted = read.select(F.posexplode("text").alias("k", "p")).groupBy("k").agg(F.sum(F.exp("p")).alias("n")).collect()
+    overall = {r["k"]: r["n"] for r in counted}
+    total = sum(overall.values()) or 1.0
+    shares = F.lit([(overall.get(k, 0.0) + 1) / (total + n) for k in range(n)])
     joined = read
     for key in ("host", "site", "suffix", "declared"):
-        joined = joined.join(_beliefs(read, key, n), key, "left")
+        joined = joined.join(_beliefs(read, key), key, "left")
 
-    def others(key: str, k: int) -> Column:
-        return F.coalesce(F.greatest(F.col(f"{key}_pages")[k] - F.exp(F.col("text")[k]), F.lit(0.0)), F.lit(0.0))
+    def others(key: str, k: Column, own: Column) -> Column:
+        return F.greatest(F.coalesce(F.col(f"{key}_pages")[k], F.lit(0.0)) - own, F.lit(0.0))
 
     def all_others(key: str) -> Column:
-        return sum((others(key, k) for k in range(n)), F.lit(0.0))
-
-    scores = []
-    for k in range(n):
-        share = (overall[k] + 1) / (total + n)
-        site = (others("site", k) + BORROWED * share) / (all_others("site") + BORROWED)
-        host = (others("host", k) + BORROWED * site) / (all_others("host") + BORROWED)
-        score = F.col("text")[k] + F.log(host)
+        return F.greatest(F.coalesce(F.col(f"{key}_total"), F.lit(0.0)) - 1, F.lit(0.0))
+
+    def score(text: Column, k: Column) -> Column:
+        share, own = F.get(shares, k), F.exp(text)
+        site = (others("site", k, own) + BORROWED * share) / (all_others("site") + BORROWED)
+        host = (others("host", k, own) + BORROWED * site) / (all_others("host") + BORROWED)
+        found = text + F.log(host)
         for key in ("suffix", "declared"):
             # how much likelier this value is in the language than in general
-            score += F.log((others(key, k) + BORROWED * share) / (all_others(key) + BORROWED) / share)
-        scores.append(score)
-    best = lambda column: F.element_at(F.array(*map(F.lit, languages)), F.array_position(column, F.array_max(column)).cast("int"))
+            found += F.log((others(key, k, own) + BORROWED * share) / (all_others(key) + BORROWED) / share)
+        return found
+
+    best = lambda column: F.element_at(F.lit(languages), F.array_position(column, F.array_max(column)).cast("int"))
     return (
-        joined.withColumn("scores", F.array(*scores))
+        joined.withColumn("scores", F.transform("text", score))
         .withColumn("confidence", 1 / F.aggregate("scores", F.lit(0.0), lambda total, s: total + F.exp(s - F.array_max("scores"))))
         .select("page_id", "url", best(F.col("scores")).alias("lang"), "confidence", best(F.col("text")).alias("text_lang"), "declared")
     )

@@ -76,6 +76,15 @@ def test_stand_ins_keep_kind_format_and_identity(spark):
     assert other and other[3] == other[4].replace("-", "") != "4845168114407329" and other[5].lower() == name[6]
 
 
+def test_rare_and_many_languages_are_kept(spark):
+    # made-up languages, each with an alphabet of its own
+    text = lambda k: " ".join(chr(0x4E00 + 40 * k + n % 40) * 2 for n in range(200))
+    docs = spark.createDataFrame([(text(0), "l0")] * 400 + [(text(k), f"l{k}") for k in range(1, 300)], "text string, lang string")
+    pages = spark.createDataFrame([(k, f"https://h{k}.example.org", f"<p>{text(k)}") for k in range(300)], "page_id long, url string, html string")
+    found = identify(pages, *learn_languages(docs)).collect()
+    assert len(found) == 300 and all(r.lang == f"l{r.page_id}" for r in found)
+
+
 def test_account_and_phone_formats(spark):
     # made up or published as examples; none is anyone's
     accounts = """DE89370400440532013000|DE89 3704 0044 0532 0130 00|GB29NWBK60161331926819|GB29 NWBK 6016 1331 9268 19|FR1420041010050500013M02606
