@@ -108,7 +108,7 @@ def _read(model: np.ndarray):
                 mean = model[:, seen] @ (times / max(1, len(slots)))
                 text = mean * min(len(slots), MOST_RUNS)
                 text -= np.logaddexp.reduce(text)
-                declared = _DECLARED.search((html or "")[:100_000])
+                declared = _DECLARED.search(html or "")
                 rows.append((*address_parts(url), declared[1].lower() if declared else None, text.tolist()))
             kinds = [pa.string()] * 4 + [pa.list_(pa.float64())]
             columns = [pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)]

@@ -53,9 +53,11 @@ def test_evidence_decides_where_text_does_not(spark):
     rows = [(k, f"https://www.a.example.org/{k}", page(english, " lang='en-GB'")) for k in range(20)]
     rows += [(100 + k, f"https://b.example.net/de/{k}", page(german, " lang=de")) for k in range(20)]
     rows += [(200, "https://b.example.net/x", page("123")), (201, "http://[broken", page("123", " lang=de")), (202, None, None)]
+    rows += [(203, None, f"<!--{' ' * 200_000}-->" + page("123", " lang=de"))]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
-    found = {r.page_id: r.lang for r in identify(pages, *learn_languages(docs)).collect()}
-    assert len(found) == 43
+    rows = identify(pages, *learn_languages(docs)).collect()
+    found = {r.page_id: r.lang for r in rows}
+    assert len(found) == 44 and {r.declared for r in rows if r.page_id == 203} == {"de"}
     assert all(found[k] == ("en" if k < 100 else "de") for k in found if k != 202)
     assert {r.lang for r in identify(pages, *learn_languages(docs.where("false"))).collect()} == {None}
 
