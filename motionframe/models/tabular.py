@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier, RandomForestClassifier
-from pyspark.ml.feature import IndexToString, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import IndexToString, StandardScaler, StringIndexer, StringIndexerModel, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,6 +85,65 @@ def fit_mlp(
     return _finish(Pipeline(stages=[*stages, classifier]), train, indexer)
 
 
+def fit_mlp_by_stages(
+    train: DataFrame,
+    held_out: DataFrame,
+    features,
+    label: str = "activity",
+    hidden=(14, 3),
+    seed: int = 1,
+    max_iter: int = 200,
+    every: int = 10,
+) -> tuple[PipelineModel, list[tuple[int, str, float]]]:
+    """A perceptron and its losses: (iteration, 'train' or 'validation', loss).
+
+    The network is fitted in stages of ``every`` iterations, each going on from
+    the weights before, so that the held-out rows can be scored in between.
+    Iteration 0 is the network before training.  A loss is the mean of
+    ``-ln(p)``, p being the probability that the network gives a row's own label.
+    """
+    known = complete(features) & F.col(label).isNotNull()
+    train, held_out = train.where(known), held_out.where(known)
+    labels = sorted(r[0] for r in train.select(label).union(held_out.select(label)).distinct().collect())
+    indexer = StringIndexerModel.from_labels(labels, inputCol=label, outputCol="_label_index")
+    assembler = VectorAssembler(inputCols=list(features), outputCol="_raw_features")
+    scaler = StandardScaler(inputCol="_raw_features", outputCol="_features", withMean=True, withStd=True)
+    scaler = scaler.fit(assembler.transform(train))
+    ready = lambda rows: scaler.transform(assembler.transform(indexer.transform(rows))).select("_features", "_label_index")
+
+    # The optimizer averages over blocks of rows, so blocks of equal size give the mean over rows.
+    count = train.count()
+    tasks = count // 65_536 + 1
+    per_task = -(-count // tasks)
+    block = -(-per_task // -(-per_task // 1024))
+    rows, held_out = ready(train).repartition(tasks).persist(), ready(held_out).persist()
+    mlp = MultilayerPerceptronClassifier(layers=[len(features), *hidden, max(len(labels), 2)], solver="l-bfgs", seed=seed, blockSize=block)
+    mlp.setFeaturesCol("_features").setLabelCol("_label_index").setPredictionCol("_prediction")
+    mlp.setProbabilityCol("_probability").setRawPredictionCol("_raw_prediction")
+
+    own = F.element_at(vector_to_array("_probability"), (F.col("_label_index") + 1).cast("int"))
+    loss = F.avg(-F.log(F.greatest(own, F.lit(1e-300))))
+    history, done = [], 0
+    model = mlp.copy({mlp.maxIter: 0}).fit(rows)
+    history.append((0, "train", float(model.summary().objectiveHistory[0])))
+    while True:
+        if done % every == 0 and (held := model.transform(held_out).agg(loss).first()[0]) is not None:
+            history.append((done, "validation", held))
+        if done == max_iter:
+            break
+        steps = min(every, max_iter - done)
+        model = mlp.copy({mlp.maxIter: steps, mlp.initialWeights: model.weights}).fit(rows)
+        losses = model.summary().objectiveHistory[1:]
+        history += [(done + k, "train", float(value)) for k, value in enumerate(losses, start=1)]
+        done += len(losses)
+        if len(losses) < steps:  # converged
+            break
+    rows.unpersist()
+    held_out.unpersist()
+    back = IndexToString(inputCol="_prediction", outputCol="_predicted_label", labels=labels)
+    return PipelineModel(stages=[assembler, scaler, model, back]), history
+
+
 def _finish(pipeline: Pipeline, train: DataFrame, indexer: StringIndexer) -> PipelineModel:
     fitted = pipeline.fit(train)
     labels = fitted.stages[0].labels

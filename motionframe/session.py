@@ -10,9 +10,15 @@ from __future__ import annotations
 import os
 import tempfile
 import zipfile
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_T = TypeVar("_T")
+
 _SHIPPED: set[str] = set()
 
 
@@ -62,3 +68,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     root = checkpoint_root(spark)
     spark.sparkContext.setCheckpointDir(root + "/checkpoints")
     return spark.sparkContext.getCheckpointDir()
+
+
+def run_together(spark: SparkSession, tasks: list[Callable[[], _T]], at_most: int = 4) -> list[_T]:
+    """Results of independent tasks, run side by side.
+
+    A model fit is a chain of many small jobs with pauses between them; several
+    at once keep the executors busy.
+    """
+    with ThreadPoolExecutor(at_most) as pool:
+        return [running.result() for running in [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]]

@@ -14,6 +14,10 @@ def sensor_samples(spark: SparkSession, tables: str) -> DataFrame:
     return table(spark, tables, "sensor_samples")
 
 
+def session_samples(spark: SparkSession, tables: str) -> DataFrame:
+    return table(spark, tables, "session_samples")
+
+
 def labelled_samples(spark: SparkSession, tables: str) -> DataFrame:
     return table(spark, tables, "labelled_samples")
 
