@@ -168,12 +168,6 @@ def accuracy(df: DataFrame, label: str, prediction: str) -> Column:
     return F.avg((F.col(label) == F.col(prediction)).cast("double"))
 
 
-def majority_share(df: DataFrame, label: str) -> DataFrame:
-    """One row, ``share``: the fraction of rows holding the most common label."""
-    counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("n"))
-    return counts.agg((F.max("n") / F.sum("n")).alias("share"))
-
-
 def model_exists(spark: SparkSession, path: str) -> bool:
     """Whether a saved pipeline model is stored at ``path``."""
     jvm = spark.sparkContext._jvm

@@ -9,8 +9,10 @@ residuals r and s the median |r| over the segment, weights are multiplied by
 ``(1 - u^2)^2`` for ``u = |r| / (6 s) < 1`` and by 0 otherwise; a segment with
 s = 0 keeps its fits.  Null values stay null.
 
-Distribution.  Segments can be arbitrarily long, so no segment is gathered in
-one task.  Non-null values of each (segment, axis) are ranked; ranks are cut
+Distribution.  A segment of up to ``SEGMENT_ROWS`` rows is one group, in which
+all rounds run on NumPy arrays: one shuffle, and no join.  Segments can be
+arbitrarily long, though, and longer ones are never gathered in one task.  Their
+values are handled in blocks, with the same result.  Non-null values of each (segment, axis) are ranked; ranks are cut
 into blocks of ``block_rows`` and each block also receives the ``k - 1`` rows
 on either side of it (its halo), which contain every neighbour window of the
 block's own rows.  Blocks are fitted in a grouped pandas function with NumPy.
@@ -23,16 +25,21 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from motionframe.operators.ordering import position
+from motionframe.operators.ordering import join_on, position
 from motionframe.operators.segments import time_bucket
 from motionframe.schema import AXES, BUCKET_SECONDS
 
 SEG = ["recording", "segment"]
 RANK_BLOCK = 65536
+#: Rows of the longest segment that is smoothed as one group.
+SEGMENT_ROWS = 65_536
+#: Rows fitted at once, which bounds memory.
+FIT_ROWS = 2048
 
 _STATE = T.StructType(
     [
@@ -66,28 +73,81 @@ def neighbour_windows(x: np.ndarray, own: np.ndarray, k: int) -> np.ndarray:
     return np.clip(lo, np.maximum(own - k + 1, 0), np.minimum(own, n - k))
 
 
+def _tricube(u: np.ndarray) -> np.ndarray:
+    w = np.clip(1.0 - u * u * u, 0.0, None)
+    return w * w * w
+
+
 def local_fits(x: np.ndarray, y: np.ndarray, rw: np.ndarray, own: np.ndarray, k: int) -> np.ndarray:
-    """Weighted linear fits at ``x[own]`` over each row's k-nearest window."""
+    """Weighted linear fits at ``x[own]`` over each row's k-nearest window.
+
+    A fit needs six sums over its window: the number of positive weights, and
+    the weights alone and times distance, squared distance, value, and distance
+    and value.  Windows without a gap all have the same distances, so theirs are
+    correlations with fixed weights.
+    """
     lo = neighbour_windows(x, own, k)
-    idx = lo[:, None] + np.arange(k)[None, :]
-    xw, yw = x[idx].astype(float), y[idx]
-    xi = x[own].astype(float)[:, None]
-    d = np.abs(xw - xi)
-    h = d.max(axis=1, keepdims=True)
+    level = y[own].mean() if len(own) else 0.0
+    y0 = y - level
+    sums = np.zeros((6, len(own)))
+    even = (x[lo + k - 1] - x[lo] == k - 1) & (own - lo == k // 2)
+    if even.any():
+        first, last = lo[even].min(), lo[even].max() + k
+        d = np.arange(k) - k // 2
+        w = _tricube(np.abs(d) / max(k // 2, 1))
+        weights, values = rw[first:last], rw[first:last] * y0[first:last]
+        pairs = (((weights > 0).astype(float), (w > 0).astype(float)), (weights, w), (weights, w * d), (weights, w * d * d), (values, w), (values, w * d))
+        at = lo[even] - first
+        for row, (series, kernel) in zip(sums, pairs):
+            row[even] = np.correlate(series, kernel, "valid")[at]
+    rest = np.flatnonzero(~even)
+    if len(rest):
+        idx = lo[rest, None] + np.arange(k)
+        d = (x[idx] - x[own[rest], None]).astype(float)
+        w = _tricube(np.abs(d) / np.maximum(np.abs(d[:, [0, -1]]).max(axis=1, keepdims=True), 1.0)) * rw[idx]
+        wd, values = w * d, y0[idx]
+        dot = lambda a, b: np.einsum("ij,ij->i", a, b)
+        sums[:, rest] = (w > 0).sum(axis=1), w.sum(axis=1), wd.sum(axis=1), dot(wd, d), dot(w, values), dot(wd, values)
+    positive, sw, swd, swdd, swy, swdy = sums
+    fitted = np.round(positive) >= 2
     with np.errstate(divide="ignore", invalid="ignore"):
-        u = np.where(h > 0, d / np.where(h > 0, h, 1.0), 0.0)
-    w = np.clip(1.0 - u**3, 0.0, None) ** 3 * rw[idx]
-    sw = w.sum(axis=1)
-    positive = (w > 0).sum(axis=1)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        xm = (w * xw).sum(axis=1) / sw
-        ym = (w * yw).sum(axis=1) / sw
-        dx = xw - xm[:, None]
-        sxx = (w * dx * dx).sum(axis=1)
-        sxy = (w * dx * (yw - ym[:, None])).sum(axis=1)
-        slope = np.where(sxx > 0, sxy / np.where(sxx > 0, sxx, 1.0), 0.0)
-        fit = ym + slope * (xi[:, 0] - xm)
-    return np.where(positive >= 2, fit, y[own])
+        middle, sxx = swd / sw, swdd - swd * swd / sw
+        slope = np.where(sxx > 0, (swdy - middle * swy) / sxx, 0.0)
+        return np.where(fitted, level + swy / sw - slope * middle, y[own])
+
+
+def robust_fits(x: np.ndarray, y: np.ndarray, span: int, iterations: int) -> np.ndarray:
+    """All rounds for one whole series: values ``y`` at the sorted positions ``x``."""
+    rw, fit = np.ones(len(y)), y
+    for round_ in range(iterations + 1):
+        if round_:
+            away = np.abs(y - fit)
+            middle = np.median(away)
+            if middle == 0:
+                break
+            u = np.minimum(away / (6.0 * middle), 1.0)
+            rw = (1.0 - u * u) ** 2
+        own = np.array_split(np.arange(len(y)), len(y) // FIT_ROWS + 1)
+        fit = np.concatenate([local_fits(x, y, rw, part, min(span, len(y))) for part in own])
+    return fit
+
+
+def _smooth_segments(df: DataFrame, cols, span: int, iterations: int, suffix: str) -> DataFrame:
+    """Smooth each segment as one group; all columns pass through."""
+    schema = T.StructType([*df.schema.fields, *(T.StructField(c + suffix, T.DoubleType()) for c in cols)])
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("time", "ascending"), ("seq", "ascending")])
+        for c in cols:
+            values = table.column(c).cast(pa.float64()).to_numpy()
+            known = np.flatnonzero(~np.isnan(values))
+            smooth = np.full(len(values), np.nan)
+            if len(known):
+                smooth[known] = robust_fits(known, values[known], span, iterations)
+            table = table.append_column(c + suffix, pa.array(smooth, from_pandas=True))
+        return table
+
+    return df.groupBy(*SEG).applyInArrow(run, schema)
 
 
 def _fit_block(key, pdf: pd.DataFrame, span: int, block_rows: int) -> pd.DataFrame:
@@ -152,13 +212,26 @@ def smooth_lowess(
     """Add ``<col><suffix>``: the robust LOWESS of each column within its segment.
 
     ``df`` needs ``recording``, ``segment``, ``time`` and ``seq``; rows are
-    positioned by (time, seq) within the segment.
+    positioned by (time, seq) within the segment.  It is read twice or more, so
+    a costly one is better stored before.
     """
-    from motionframe.session import ensure_checkpoint_dir, ship_package
+    from motionframe.session import ship_package
+
+    ship_package(df.sparkSession)
+    long = F.col("count") > SEGMENT_ROWS
+    sizes = df.groupBy(*SEG).count()
+    if sizes.where(long).isEmpty():
+        return _smooth_segments(df, cols, int(span_rows), iterations, suffix)
+    short = _smooth_segments(join_on(df, sizes.where(~long).drop("count"), SEG), cols, int(span_rows), iterations, suffix)
+    rest = join_on(df, sizes.where(long).drop("count"), SEG)
+    return short.unionByName(smooth_in_blocks(rest, cols, span_rows, iterations, block_rows, bucket_seconds, suffix))
+
+
+def smooth_in_blocks(df: DataFrame, cols, span_rows: int, iterations: int, block_rows: int, bucket_seconds: float, suffix: str) -> DataFrame:
+    """:func:`smooth_lowess` for segments of any length."""
+    from motionframe.session import ensure_checkpoint_dir
 
-    spark: SparkSession = df.sparkSession
-    ship_package(spark)
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(df.sparkSession)
     block_rows = max(int(block_rows), int(span_rows))
     rows = position(df, SEG, ["time", "seq"], time_bucket("time", bucket_seconds), "_x")
     pairs = F.array(*[F.struct(F.lit(c).alias("axis"), F.col(c).cast("double").alias("value")) for c in cols])

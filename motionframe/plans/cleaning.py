@@ -51,6 +51,7 @@ from motionframe.schema import (
     WINDOW_MEANS,
     WINDOW_SECONDS,
 )
+from motionframe.session import ensure_checkpoint_dir
 from motionframe.sources.tables import sensor_samples
 
 RAW_ROW = ["recording", "seq", *RAW_FIELDS]
@@ -115,6 +116,8 @@ def clean_frame(
     columns, which the window features do not use.
     """
     rows = with_raw_magnitude(regular_rows(raw, seconds, gap, max_interval, bucket_seconds))
+    if smooth:
+        rows = _stored(rows)
     fitted = statistics_map(fit_scaler(rows)) if stats is None else stats
     if smooth:
         from motionframe.operators.smoothing import smooth_lowess
@@ -124,6 +127,12 @@ def clean_frame(
     return rows.select(*clean_columns(smooth))
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """``rows`` computed once and kept in the checkpoint folder, for steps that read them repeatedly."""
+    ensure_checkpoint_dir(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def clean_columns(smooth: bool = True) -> list[str]:
     cols = ["recording", "seq", "segment", "time", *AXES, "Latitude", "Longitude", "Speed"]
     cols += ["activity", "sampling_interval", "window", "gF_magnitude"]
@@ -254,7 +263,7 @@ def smooth_axes_lowess(spark: SparkSession, tables: str, span_rows: int = 100) -
     """Robust LOWESS of each raw axis within each segment of the regular samples."""
     from motionframe.operators.smoothing import smooth_lowess
 
-    rows = regular_rows(sensor_samples(spark, tables))
+    rows = _stored(regular_rows(sensor_samples(spark, tables)))
     return smooth_lowess(rows, AXES, span_rows=span_rows).select("recording", "seq", *SMOOTHED)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from motionframe.plans.recordings import label_recording_folder
 from motionframe.sources.files import write_labelled_recordings
+from motionframe.sources.outputs import in_source_order, write_by_source
 from motionframe.sources.tables import sensor_samples
 from oracle import tables_dir
 
@@ -24,13 +25,28 @@ def test_label_every_row_keeping_order(spark, scratch_dir):
     got = write_labelled_recordings(df, out, "skating")
     assert got.count() == len(rows)
     assert got.where(F.col("label") != "skating").count() == 0
-    folders = sorted(n for n in os.listdir(out) if n.startswith("recording="))
-    assert len(folders) == 2
-    back = spark.read.option("header", True).csv(os.path.join(out, "recording=walk a.csv"))
+    assert sorted(n for n in os.listdir(out) if "SUCCESS" not in n) == ["skate b.csv", "walk a.csv"]
+    back = spark.read.option("header", True).csv(os.path.join(out, "walk a.csv"))
     assert back.columns == ["seq", "gFx", "label"]
     assert [(r["seq"], r["gFx"]) for r in back.collect()] == [("3", "0.5"), ("1", None), ("1", None)]
 
 
+def test_files_follow_the_size_of_each_source(spark, tmp_path):
+    small = [f"{k} 100%+ä" for k in range(28)] + ["_hidden", "a/b", None]
+    name = F.when(F.col("id") % 3 == 0, "large").otherwise(F.element_at(F.array(*map(F.lit, small)), (F.col("id") % len(small) + 1).cast("int")))
+    rows = spark.range(0, 60_000, numPartitions=5).select(name.alias("source"), "id", F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # the rows are too few to fill several tasks
+    try:
+        write_by_source(in_source_order(rows, F.col("source")), str(tmp_path / "out"), F.col("source"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = {f.name: sorted(f.glob("part-*")) for f in (tmp_path / "out").iterdir() if f.is_dir()}
+    assert set(files) == {"large", *small[:28], "_source=_hidden", "_source=a%2Fb", "_source=__HIVE_DEFAULT_PARTITION__"}
+    assert len(files.pop("large")) > 2 and max(map(len, files.values())) <= 2
+    lines = [line.split(",")[1] for part in sorted((tmp_path / "out" / "large").glob("part-*")) for line in part.read_text().splitlines()[1:]]
+    assert lines == [str(r.id) for r in rows.where("source = 'large'").orderBy("id").collect()]
+
+
 def test_label_stored_rows(spark):
     tables = tables_dir("odd")
     got = label_recording_folder(spark, tables)

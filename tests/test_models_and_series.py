@@ -79,7 +79,7 @@ def test_unlabelled_files_of_a_folder_are_scored(spark, tmp_path):
     }
     held_out = [json.loads(line) for part in Path(out, "holdout_accuracy").glob("part-*") for line in part.read_text().splitlines()]
     assert held_out == [{"rows": 60, "accuracy": 1.0}]
-    assert spark.read.option("header", True).csv(str(out / "scored")).count() == 300
+    assert spark.read.option("header", True).csv(str(out / "scored" / "new slow")).count() == 150
 
 
 def test_reloaded_forest_scores_alike(spark, tmp_path):

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from motionframe.operators import smoothing
 from motionframe.operators.smoothing import smooth_lowess
 
 
@@ -60,8 +61,10 @@ def _series(rng, n, spike_at=None, nulls=()):
     return vals
 
 
-@pytest.mark.parametrize("block_rows", [8, 4096])
-def test_blocked_lowess_matches_direct(spark, block_rows):
+@pytest.mark.parametrize(("segment_rows", "block_rows"), [(smoothing.SEGMENT_ROWS, 4096), (25, 8), (0, 4096)])
+def test_lowess_matches_direct(spark, monkeypatch, segment_rows, block_rows):
+    """As whole segments, as blocks, and with short segments whole and one in blocks."""
+    monkeypatch.setattr(smoothing, "SEGMENT_ROWS", segment_rows)
     rng = np.random.default_rng(3)
     segments = {
         ("walk a.csv", 0): _series(rng, 37, spike_at=11, nulls=(3, 4, 30)),
