@@ -21,7 +21,7 @@ from motionframe.llm.tables import read_table
 #: Elements without content.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that browsers do not show.
-UNSEEN = set("head title script style template noscript datalist iframe object audio video canvas annotation annotation-xml".split())
+UNSEEN = set("head title script style template noscript noframes rp datalist iframe object audio video canvas annotation annotation-xml".split())
 #: Elements set apart by a blank line, and those that only start a new line.
 SPACED = set("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure fieldset".split())
 BLOCKS = SPACED | set("address article aside body caption center dd details div dt fieldset figcaption footer form header hr html legend li main menu nav section summary tr".split())
@@ -56,6 +56,10 @@ HEAD = set("html head base basefont bgsound link meta title noscript noframes st
 CELLS = {"td", "th", "caption", "table"}
 #: Tables nested deeper than this are laid out as plain blocks.
 NESTED = 20
+#: A longer line in a cell does not widen its column, as one article would pad every row beside it.
+WIDE = 60
+#: A table is aligned while that makes it no longer than this many times its text, and a little.
+STRETCH = 4
 
 _HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
 _BLANK = " \t\n\r\f"
@@ -75,13 +79,15 @@ class Element:
 
     @property
     def hidden(self) -> bool:
-        return self.tag in UNSEEN or "hidden" in self.attributes or bool(_HIDING.search(self.attributes.get("style") or ""))
+        return self.tag in UNSEEN or "hidden" in self.attributes or self.tag == "dialog" and "open" not in self.attributes or bool(_HIDING.search(self.attributes.get("style") or ""))
 
     def shown(self) -> list[Element | str]:
-        """The children as a reader sees them: of a drawing only its texts, and fractions with a slash."""
+        """The children as a reader sees them: of closed details the summary, of a drawing its texts, and fractions with a slash."""
         if self.tag == "mfrac":
             above, *below = [c for c in self.children if isinstance(c, Element)] or [""]
             return [above, *(x for c in below for x in ("/", c))]
+        if self.tag == "details" and "open" not in self.attributes:
+            return [c for c in self.children if isinstance(c, Element) and c.tag == "summary"][:1]
         if self.tag != "svg":
             return self.children
         found, todo = [], self.children[::-1]
@@ -105,33 +111,40 @@ class _Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("html", {})
         self.open = [self.root]
+        self.places: dict[str, list[int]] = {}  # of the open elements below the root, by tag
 
-    def _close(self, tags: set[str], beyond: set[str]) -> None:
-        for k in range(len(self.open) - 1, 0, -1):
-            if self.open[k].tag in tags:
-                del self.open[k:]
-                return
-            if self.open[k].tag in beyond:
-                return
+    def _push(self, element: Element) -> None:
+        self.places.setdefault(element.tag, []).append(len(self.open))
+        self.open.append(element)
+
+    def _cut(self, place: int) -> None:
+        """Close the open element at ``place`` and all within it."""
+        for element in self.open[place:]:
+            self.places[element.tag].pop()
+        del self.open[place:]
 
     def _innermost(self, tags: set[str]) -> int:
         """Place of the innermost open element with one of ``tags``; 0 if there is none."""
-        return next((k for k in range(len(self.open) - 1, 0, -1) if self.open[k].tag in tags), 0)
+        return max((self.places[t][-1] for t in tags if self.places.get(t)), default=0)
+
+    def _close(self, tags: set[str], beyond: set[str]) -> None:
+        if (place := self._innermost(tags)) and place >= self._innermost(beyond):
+            self._cut(place)
 
     def _leave_table(self) -> None:
         """What stands between the parts of a table goes before it, as browsers show it, in a block of its own."""
         if self.open[-1].tag in FRAMES and (k := self._innermost({"table"})):
             block = Element("div", {})
             self.open[k - 1].children.insert(-1, block)
-            self.open.append(block)
+            self._push(block)
 
     def _end_head(self) -> None:
         if self.open[-1].tag == "head":
-            self.open.pop()
+            self._cut(len(self.open) - 1)
 
     def handle_starttag(self, tag, attrs):
         while tag in ENDS_FOREIGN and self.open[-1].holds_foreign:
-            self.open.pop()
+            self._cut(len(self.open) - 1)
         if tag == "body":
             self._close({"head"}, set())
         elif tag not in HEAD:
@@ -139,7 +152,7 @@ class _Tree(HTMLParser):
         if tag == "table":
             self._close({"table"}, {"td", "th", "caption", "template"})
         if tag in PARTS and (k := self._innermost(PARTS[tag] | {"table", "template"})):
-            del self.open[k + 1 :]
+            self._cut(k + 1)
             if tag in {"td", "th"} and self.open[k].tag in FRAMES - {"tr"}:
                 self.handle_starttag("tr", [])
         elif tag in IMPLIED:
@@ -151,12 +164,12 @@ class _Tree(HTMLParser):
         element = Element(tag, dict(attrs), self.open[-1].holds_foreign)
         self.open[-1].children.append(element)
         if tag not in VOID:
-            self.open.append(element)
+            self._push(element)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
         if tag not in VOID and self.open[-1].foreign:
-            self.open.pop()
+            self._cut(len(self.open) - 1)
 
     def handle_endtag(self, tag):
         if tag == "br":
@@ -225,25 +238,34 @@ def _table(table: Element, nested: int) -> Iterator[str]:
             rows.append([c for c in child.children if isinstance(c, Element) and c.tag in {"td", "th"} and not c.hidden])
         elif child.tag not in {"colgroup", "col"}:
             yield from render(child, nested + 1)
-    taken: dict[int, int] = {}
+    spans = [cell.number("colspan", 1000) for row in rows for cell in row]
+    span = 1000 if sum(spans) <= 10_000 + 10 * len(spans) else 1  # senseless ones would cost more than the page
+    taken: dict[int, int] = {}  # by column, the first row in which it is free
     placed = []
-    for row in rows:
+    for at, row in enumerate(rows):
         column, cells = 0, {}
         for cell in row:
-            while taken.get(column, 0) > 0:
+            while taken.get(column, 0) > at:
                 column += 1
             cells[column] = render(cell, nested + 1)
-            for k in range(column, column := column + cell.number("colspan", 1000)):
-                taken[k] = cell.number("rowspan", 65534)
-        taken = {k: n - 1 for k, n in taken.items() if n > 1}
+            for k in range(column, column := column + cell.number("colspan", span)):
+                taken[k] = at + cell.number("rowspan", 65534)
         placed.append(cells)
     widths: dict[int, int] = {}
     for cells in placed:
         for k, lines in cells.items():
-            widths[k] = max([widths.get(k, 0), *map(len, lines)])
-    used = [k for k in sorted(widths) if widths[k]]
-    for cells in placed:
-        for n in range(max(map(len, cells.values()), default=0)):
+            if any(lines):
+                widths[k] = max([widths.get(k, 0), *(len(line) for line in lines if len(line) <= WIDE)])
+    used = sorted(widths)
+    height = [max(map(len, cells.values()), default=0) for cells in placed]
+    text = sum(len(line) + 2 for cells in placed for lines in cells.values() for line in lines)
+    if sum(height) * (sum(widths.values()) + 2 * len(used)) > STRETCH * text + 10_000:
+        for cells, lines in zip(placed, height):
+            own = [cells[k] for k in sorted(cells)]
+            yield from ("  ".join(c[n] for c in own if n < len(c) and c[n]) for n in range(lines))
+        return
+    for cells, lines in zip(placed, height):
+        for n in range(lines):
             yield "  ".join((cells[k][n] if k in cells and n < len(cells[k]) else "").ljust(widths[k]) for k in used).rstrip()
 
 

@@ -38,10 +38,12 @@ GIVEN = {
 #: Syllables of made-up names.
 SYLLABLES = {"latin": "bar del fan gor hol kem lin mor nel pas ran sol tam vel wen zor".split(), "cyrillic": "бар вел гор дон зор кам лин мор нел пас ран сол там фел хол шин".split()}
 
+# Groups that repeat without a limit do so possessively (++, *+): Java takes other ones by recursion, and a very long
+# run would exhaust the stack.
 #: One title or several, and initials.
-_TITLE = rf"(?<![\p{{L}}\p{{N}}_])(?:(?:{'|'.join(FEMALE + MALE + NEUTRAL)})\.? )+(?:\p{{Lu}}\. ?)*"
+_TITLE = rf"(?<![\p{{L}}\p{{N}}_])(?:(?:{'|'.join(FEMALE + MALE + NEUTRAL)})\.? )++(?:\p{{Lu}}\. ?)*+"
 #: A part of a name, without the ending of a possessive.
-_NAME = r"(?=\p{Lu}['\p{L}-])\p{Lu}\p{L}*(?:['-](?!s(?!\p{L}))\p{L}+)*"
+_NAME = r"(?=\p{Lu}['\p{L}-])\p{Lu}\p{L}*(?:['-](?!s(?!\p{L}))\p{L}+)*+"
 #: International account numbers: groups of four, the last one shorter in most countries.  A short group of letters alone
 #: belongs to the number only in those of Mauritius and the Seychelles, which end in a currency.
 _IBAN = (
@@ -65,8 +67,9 @@ _PHONES = [
 ]
 #: Kinds of entities in order of precedence, as Java patterns.
 KINDS = {
-    "email": r"(?<![\w.+-])[\w.+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "secret": r"(?<=(?i:token|key|secret|password|passwd|pwd)[\"']?\s?[=:]\s?[\"']?)[A-Za-z0-9+/_-]{8,}+=*",
+    "email": r"(?<![\w.+-])[\w.+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+    # a run without letters and digits is a blank to fill in
+    "secret": r"(?<=(?i:token|key|secret|password|passwd|pwd)[\"']?\s?[=:]\s?[\"']?)(?=[+/_-]*+[A-Za-z0-9])[A-Za-z0-9+/_-]{8,}+=*",
     "ip": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)",
     "account": rf"(?<!\w)(?:{_IBAN}|\d{{4}}(?:[ -]\d{{4}}){{3}}|\d{{13,19}}|\d{{3}}-\d{{2}}-\d{{4}})(?!\w)",
     "phone": rf"(?<!\w)(?:{'|'.join(_PHONES)})(?!\w)",
@@ -111,7 +114,7 @@ def _searched(people: Column) -> Column:
     """The pattern of all entities in a text that names ``people``, who count there without a title too."""
     words = F.array_distinct(F.flatten(F.transform(people, lambda p: F.array(p["written"], F.upper(p["written"])))))
     one = F.concat(F.lit("(?:"), F.array_join(words, "|"), F.lit(r")(?![\p{L}\p{N}_])"))
-    return F.when(F.size(people) > 0, F.concat(F.lit(ANY + r"|(?<![\p{L}\p{N}_])"), one, F.lit("(?: "), one, F.lit(")*"))).otherwise(F.lit(ANY))
+    return F.when(F.size(people) > 0, F.concat(F.lit(ANY + r"|(?<![\p{L}\p{N}_])"), one, F.lit("(?: "), one, F.lit(")*+"))).otherwise(F.lit(ANY))
 
 
 def _parts() -> Column:
@@ -128,10 +131,12 @@ def _parts() -> Column:
 
 
 def _stand_in(key: str, attempt: int) -> Column:
-    """A stand-in for ``canonical`` of ``kind``; later attempts have more to choose from."""
+    """A stand-in for ``canonical`` of ``kind``; later attempts have more to choose from, so that one succeeds."""
     kind, canonical = F.col("kind"), F.col("canonical")
     random = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, canonical, F.lit(str(attempt))), 512)
     digits, letters = F.translate(random, "abcdef", "012345"), F.translate(random, "0123456789", "ghijklmnop")
+    more = min(attempt, 25)
+    extra = max(0, more - 5)  # characters added once a format seems to have no free stand-in
     hexadecimal = canonical.rlike(r"^[0-9a-fA-F]+\z")
 
     def alike(text: Column, keep: int) -> Column:
@@ -154,17 +159,17 @@ def _stand_in(key: str, attempt: int) -> Column:
     made = (
         # 240 to 254 is reserved, so no such address is anyone's
         F.when(kind == "ip", F.concat_ws(".", *(c.cast("string") for c in (octets[0] % 15 + 240, *octets[1:]))))
-        .when(kind == "email", F.concat(alike(F.substring_index(canonical, "@", 1), 0), F.substring(letters, 100, 2 * attempt), F.lit("@"), F.lit("example.org")))
-        .when(kind.isin("account", "phone"), alike(canonical, 1))
-        .when(kind == "secret", alike(canonical, 0))
+        .when(kind == "email", F.concat(alike(F.substring_index(canonical, "@", 1), 0), F.substring(letters, 75, 2 * more), F.lit("@"), F.lit("example.org")))
+        .when(kind.isin("account", "phone"), F.concat(alike(canonical, 1), F.substring(digits, 101, extra)))
+        .when(kind == "secret", F.concat(alike(canonical, 0), F.substring(letters, 101, extra)))
     )
     for script, syllables in SYLLABLES.items():
-        surname = F.initcap(F.concat(*(_pick(syllables, random, k) for k in range(3 + attempt))))
+        surname = F.initcap(F.concat(*(_pick(syllables, random, k) for k in range(3 + more))))
         made = made.when(kind == f"name-{script}-surname", surname)
         for gender in "fmn":
             given = _pick(GIVEN[script, gender], random, 0)
-            if attempt:  # a compound name, once the single ones are taken
-                given = F.concat_ws("-", given, *(_pick(GIVEN[script, gender], random, k) for k in range(1, 1 + attempt)))
+            if more:  # a compound name, once the single ones are taken
+                given = F.concat_ws("-", given, *(_pick(GIVEN[script, gender], random, k) for k in range(1, 1 + more)))
             made = made.when(kind == f"name-{script}-{gender}", given)
     return made
 
@@ -183,7 +188,7 @@ def assign(entities: DataFrame, key: str) -> DataFrame:
         waiting = entities.join(done, ["kind", "canonical"], "left_anti")
         if waiting.isEmpty():
             return done
-        attempt = min(attempt + 1, 25)
+        attempt += 1
 
 
 def _as_written() -> Column:
@@ -193,6 +198,8 @@ def _as_written() -> Column:
     placed = F.array_join(
         F.transform(F.split(template, ""), lambda c, i: F.when(c.rlike("[0-9A-Za-z]"), F.substr(stand_in, before(i) + 1, F.lit(1))).otherwise(c)), ""
     )
+    longer = F.substr(stand_in, F.length(F.regexp_replace(template, r"[^0-9A-Za-z]", "")) + 1)
+    placed = F.concat(placed, longer)
     shouted = (F.upper(template) == template) & template.rlike(r"\p{L}")
     return F.when(F.col("kind").isin("account", "phone"), placed).when(F.col("kind").isin("ip", "secret"), stand_in).when(shouted, F.upper(stand_in)).otherwise(stand_in)
 

@@ -1,7 +1,9 @@
 """Page text, page language and stand-ins for personal data.  All pages, people and credentials are made up."""
 
 import re
+import time
 
+import pytest
 from motionframe.llm.html_text import extract_text, visible_text
 from motionframe.llm.language import identify, learn_languages
 from motionframe.llm.surrogates import assign, replace_personal_data
@@ -40,6 +42,26 @@ def test_formulas_and_drawings():
     assert visible_text("<div><svg><path><p>Text</div>") == "Text"
 
 
+def test_what_browsers_hide():
+    page = "<details>no<summary>More</summary><p>no</details><details open><summary>Less</summary>yes</details><dialog>no</dialog><dialog open>Hello</dialog>"
+    assert visible_text(page).split() == ["More", "Less", "yes", "Hello"]
+    assert visible_text("<noframes>no</noframes><ruby>漢<rp>(</rp><rt>kan</rt><rp>)</rp></ruby>") == "漢kan"
+
+
+def test_text_and_time_stay_in_proportion_to_the_page():
+    article, row = "word " * 25_000, "<tr><td>a<td>b"
+    page = f"<table>{row * 2000}<tr><td>{article}<td>c</table>"
+    assert len(visible_text(page)) < 2 * len(page) and visible_text(page).count("a  b") == 2000
+    diagonal = "".join(f"<tr><td colspan={k}><td>{'x' * 50}" for k in range(1, 900))
+    spans = "<tr>" + "<td colspan=1000 rowspan=65534>x" * 5000 + "<tr><td>y" * 100
+    for page in (f"<table>{diagonal}</table>", f"<table>{spans}</table>"):
+        assert len(visible_text(page)) < 10 * len(page)
+    start = time.process_time()
+    for page in ("<div>" * 100_000, "<p><button>" + "<div>" * 100_000, "<ul><li>" + "<b><i>" * 50_000, "</b>" * 100_000):
+        assert visible_text(page + "end").strip("- ") == "end"
+    assert time.process_time() - start < 30
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "<div>" * 3000 + "deep"), (4, "u", "<table><tr><td>" * 200 + "x"), (4, "u", "</p></td><li>&nbsp;&bogus; <")]
     found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
@@ -78,6 +100,33 @@ def test_stand_ins_keep_kind_format_and_identity(spark):
     assert other and other[3] == other[4].replace("-", "") != "4845168114407329" and other[5].lower() == name[6]
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        "Password: ________",
+        "token = ++++////----____",
+        "a.b@" + "x." * 20_000 + "org",
+        "x." * 20_000 + "y@example.com",
+        "Mr. " + "J. " * 20_000 + "Smith",
+        "Dr. " * 20_000 + "Smith",
+        "Mr. Smith" + " Smith" * 20_000,
+        "Mr. Smith" + "-Smith" * 20_000,
+    ],
+    ids=lambda text: text[:12],
+)
+def test_long_runs_and_blanks_end(spark, text):
+    """Made-up texts: blanks to fill in, and entities of many thousand parts."""
+    found = replace_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string"), "key").first()
+    assert (found.text == text) == (found.n_replaced == 0) == (text[:5] in ("Passw", "token"))
+
+
+def test_formats_without_a_free_stand_in_grow(spark):
+    # made-up secrets that use up all ten stand-ins of their format
+    rows = [(k, f"token={k}_______") for k in range(10)]
+    found = replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()
+    assert len({r.text for r in found} | {text for _, text in rows}) == 20
+
+
 def test_rare_and_many_languages_are_kept(spark):
     # made-up languages, each with an alphabet of its own
     text = lambda k: " ".join(chr(0x4E00 + 40 * k + n % 40) * 2 for n in range(200))
