@@ -30,15 +30,16 @@ def word_count(text: Column) -> Column:
     return F.when(text.isNull() | ~text.rlike(r"[^\x20\x09-\x0D]"), 0).otherwise(F.size(parts) - edges).cast("long")
 
 
-def _weight(level: str, weights: dict[str, dict[str, float]]) -> Column:
+def _weight(level: str, weights: dict[str, dict[str | None, float]]) -> Column:
     given = weights.get(level)
     if not given:
         return F.lit(1.0)
-    table = F.create_map(*(F.lit(x) for pair in given.items() for x in (pair[0], float(pair[1]))))
-    return F.coalesce(F.element_at(table, F.col(level)), F.lit(1.0))
+    other = F.lit(float(given.get(None, 1.0)))
+    named = [F.lit(x) for name, weight in given.items() if name is not None for x in (name, float(weight))]
+    return F.coalesce(F.element_at(F.create_map(*named), F.col(level)), other) if named else other
 
 
-def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[str, float]], budget: Column, epochs: int) -> DataFrame:
+def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[str | None, float]], budget: Column, epochs: int) -> DataFrame:
     """Add ``budget``, the tokens that each leaf contributes, to a table of leaves with their ``tokens``.
 
     ``budget`` may refer to ``total``, the tokens of all leaves.  A weight of 0 excludes a node.
@@ -67,7 +68,7 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[s
 def mixture(
     docs: DataFrame,
     levels: dict[str, Column],
-    weights: dict[str, dict[str, float]],
+    weights: dict[str, dict[str | None, float]],
     share: float = 1.0,
     epochs: int = 4,
     seed: int = 0,
@@ -76,8 +77,8 @@ def mixture(
 
     ``levels`` names the levels of the tree from the top and gives their
     values as string columns over ``docs``; a null value counts as an empty
-    name.  ``weights`` gives target weights by level and name, 1 where none is
-    given.  Tokens are words.  Returns all columns of ``docs`` and:
+    name.  ``weights`` gives target weights by level and name.  The weight under
+    ``None`` is that of each name without one, 1 if it is absent.  Tokens are words.  Returns all columns of ``docs`` and:
 
     - mix_tokens: tokens in the document
     - mix_epochs: how often it is read as a whole
@@ -116,18 +117,18 @@ def mixture(
     cut = inside.where("upto >= needed and upto - mix_tokens < needed").select(
         *keys, "end_slice", F.struct("place", "doc_id").alias("end"), (F.col("needed") - F.col("upto") + F.col("mix_tokens")).alias("end_tokens")
     )
-    plan = budgets.join(cut, keys, "left")
-
-    here = F.struct(F.col("place"), F.col("doc_id"))
-    earlier = (F.col("slice") < F.col("end_slice")) | ((F.col("slice") == F.col("end_slice")) & (here < F.col("end")))
-    extra = F.when(F.col("end").isNull(), 0).when(earlier, F.col("mix_tokens")).when(here == F.col("end"), F.col("end_tokens")).otherwise(0)
+    # from here on, columns of docs are around, which may have any name
+    plan = budgets.join(cut, keys, "left").select(*keys, F.struct("whole", "end_slice", "end", "end_tokens").alias("__mix_plan"))
+    whole, end_slice, end, end_tokens = (F.col(f"__mix_plan.{c}") for c in ("whole", "end_slice", "end", "end_tokens"))
+    place = F.xxhash64(F.col("doc_id"), F.lit(seed), whole)
+    here, in_slice = F.struct(place, F.col("doc_id")), F.pmod(place, F.lit(SLICES))
+    earlier = (in_slice < end_slice) | ((in_slice == end_slice) & (here < end))
+    extra = F.when(end.isNull(), 0).when(earlier, F.col("mix_tokens")).when(here == end, end_tokens).otherwise(0)
     return (
         keyed.withColumn("mix_tokens", word_count(F.col("text")))
         .where("mix_tokens > 0")
         .join(to_all(plan), keys)
-        .withColumn("place", order)
-        .withColumn("slice", slice_of)
-        .select(*(f"`{c}`" for c in docs.columns), "mix_tokens", F.col("whole").alias("mix_epochs"), extra.cast("long").alias("mix_extra"))
+        .select(*(f"`{c}`" for c in docs.columns), "mix_tokens", whole.alias("mix_epochs"), extra.cast("long").alias("mix_extra"))
         .where("mix_epochs > 0 or mix_extra > 0")
     )
 
@@ -136,7 +137,7 @@ def mixture(
 LONG_TEXT = 4000
 WEIGHTS = {
     "domain": {"long": 0.6, "short": 0.4},
-    "lang": {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1},
+    "lang": {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1, None: 0.02},
 }
 
 

@@ -27,6 +27,18 @@ def test_mixture_meets_weights_and_passes_shortages_to_siblings(spark):
     assert mixture(docs.where("false"), levels, {}).count() == 0
 
 
+def test_mixture_with_unnamed_languages_and_any_columns(spark):
+    names = ["place", "slice", "rest", "whole", "end", "end_slice", "end_tokens", "tokens", "upto", "needed", "budget", "total"]
+    rows = [(k, "w " * 10, "en" if k < 50 else None if k < 100 else "xx", *(f"{n}{k}" for n in names)) for k in range(150)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, " + ", ".join(f"{n} string" for n in names))
+    found = mixture(docs, {"lang": F.col("lang")}, {"lang": {"en": 0.8, None: 0.1}}, share=0.2, seed=1).collect()
+    taken = Counter()
+    for r in found:
+        taken[r.lang] += r.mix_tokens * r.mix_epochs + r.mix_extra
+        assert [r[n] for n in names] == [f"{n}{r.doc_id}" for n in names]
+    assert taken == {"en": 240, None: 30, "xx": 30}
+
+
 def test_quality_rules_separate_held_out_texts(spark):
     rows = []
     for k in range(600):
