@@ -38,13 +38,13 @@ def _part(doc_id, parts: int):
     return F.pmod(mixed, F.lit(parts)).cast("int")
 
 
-def _planes(values: np.ndarray) -> bytes:
+def _planes(values: np.ndarray, kind: str = "<u4") -> bytes:
     """Small integers with their high bytes put together, which shuffle compression removes."""
-    return np.ascontiguousarray(values.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes()
+    return np.ascontiguousarray(values.astype(kind).view(np.uint8).reshape(len(values), -1).T).tobytes()
 
 
-def _unplaned(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+def _unplaned(data: bytes, kind: str = "<u4") -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
 def _deal(length: int, buckets: int):
@@ -67,7 +67,6 @@ def _deal(length: int, buckets: int):
             bucket = mix(keys + np.uint64(1)) % np.uint64(buckets)
             by_bucket = np.argsort(bucket.astype(np.uint32), kind="stable")
             cuts = np.searchsorted(bucket[by_bucket], np.arange(buckets + 1, dtype=np.uint64))
-            docs, firsts = ids.astype("<i8").tobytes(), found.starts[:-1].astype("<u4").tobytes()
             carrier = int(keys[0] % np.uint64(buckets)) if len(keys) else 0
             rows = []
             for k in range(buckets):
@@ -76,6 +75,10 @@ def _deal(length: int, buckets: int):
                     continue
                 # seven bytes of the hash: the bucket, from an independent mix, tells the rest apart
                 packed = np.ascontiguousarray(keys[own].view(np.uint8).reshape(-1, 8)[:, :7])
+                # with many buckets few documents of the piece have a window in one, so only these are named
+                named = np.append(at[own], repeats) if k == carrier else at[own]
+                named = np.unique(np.searchsorted(found.starts, named, side="right") - 1)
+                docs, firsts = (_planes(np.diff(x[named], prepend=0), "<i8") for x in (ids, found.starts))
                 rows.append((k, docs, firsts, _planes(np.diff(at[own], prepend=0)), packed.tobytes(), _planes(repeats) if k == carrier else b""))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(column, kind) for column, kind in zip(zip(*rows), [pa.int32()] + [pa.binary()] * 5)],
@@ -89,7 +92,7 @@ def _later(table: pa.Table, parts: int) -> pa.Table:
     """Reduce side: of the windows in one bucket, all but the earliest of each hash."""
     ids, places, keys, done = [], [], [], []
     for docs, firsts, gaps, hashes, repeats in zip(*(table.column(c).to_pylist() for c in ("docs", "firsts", "gaps", "hashes", "repeats"))):
-        docs, firsts = np.frombuffer(docs, "<i8"), np.frombuffer(firsts, "<u4")
+        docs, firsts = (np.cumsum(_unplaned(x, "<i8")) for x in (docs, firsts))
 
         def place(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             owner = np.searchsorted(firsts, at, side="right") - 1
