@@ -1,13 +1,13 @@
 """Benchmark passages inside training documents, found by winnowing.
 
-Of the hashes of all short word runs, winnowing keeps the smallest in every
-window of ``SPAN`` words.  Two texts that share a span of that length keep the
-same hash inside it, so joining the kept hashes finds every shared span.  Each
-kept hash carries the words around it, and a match is extended to both sides
-over them, without going back to the texts.
-
-Before the join, documents drop hashes that no benchmark item has, by a bit
-table of fixed size; the join decides, the table only saves traffic.
+Of the hashes of all short word runs in a window of ``SPAN`` words, winnowing
+keeps the smallest.  A window is thus known by its mark, the kept hash, and by
+the hash of all its words.  Documents keep the windows whose mark the benchmark
+has too, by a bit table of fixed size, and a join on mark and words finds the
+true ones, so a phrase common to many items and documents costs nothing beyond
+the windows around it.  Neighbouring hits extend each other to whole passages.
+
+Texts meet distinct benchmark windows first; item ids are attached afterwards.
 """
 
 from __future__ import annotations
@@ -29,38 +29,22 @@ RUN = 5
 #: Bits of the table of benchmark hashes that every task gets (512 KiB).
 FILTER_BITS = 1 << 22
 
-_MARKS = "id long, n_words long, at long, span int, mark long, around binary"
+_MARKS = "id long, n_words long, at long, span int, mark long, whole long"
+_KEY = ["span", "mark", "whole"]
 
 
-def winnow(found: Words, span: int = SPAN, run: int = RUN) -> np.ndarray:
-    """Positions of the run hashes that are smallest in some window of ``span`` words of one document."""
+def winnow(found: Words, span: int = SPAN, run: int = RUN) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of all windows of ``span`` words of one document, and the smallest run hash in each."""
     windows = whole_runs(found, span)
     grams = rolling(found.hashes, run)
-    width = span - run + 1
     least = grams[windows]
-    for k in range(1, width):
+    for k in range(1, span - run + 1):
         least = np.minimum(least, grams[windows + k])
-    kept = np.zeros(len(grams), bool)
-    for k in range(width):
-        kept[windows[grams[windows + k] == least] + k] = True
-    return np.flatnonzero(kept)
-
-
-def _around(found: Words, at: np.ndarray, outside: int) -> list[bytes]:
-    """Hashes of the words around each run, ``outside`` where the document ends."""
-    reach = SPAN - RUN
-    place = at[:, None] + np.arange(-reach, RUN + reach)
-    doc = np.searchsorted(found.starts, at, side="right") - 1
-    within = (place >= found.starts[doc][:, None]) & (place < found.starts[doc + 1][:, None])
-    values = np.where(within, found.hashes[np.clip(place, 0, len(found.hashes) - 1)], np.uint64(outside))
-    return [row.tobytes() for row in values]
+    return windows, least
 
 
 def _marks(id_column: str, spans: list[int] | None, table: bytes | None):
-    """Winnowed marks of every text; of benchmark texts (``spans`` is None) short ones as a whole."""
-
-    def known(marks: np.ndarray) -> np.ndarray:
-        return bits[(marks % np.uint64(FILTER_BITS)).astype(np.int64)]
+    """Marked windows of every text; of benchmark texts (``spans`` is None) short ones as a whole."""
 
     bits = None if table is None else np.unpackbits(np.frombuffer(table, np.uint8)).astype(bool)
 
@@ -70,59 +54,36 @@ def _marks(id_column: str, spans: list[int] | None, table: bytes | None):
             found = words(piece.column("text"), ALPHANUMERIC)
             n = len(ids)
             yield pa.RecordBatch.from_arrays(
-                [ids.cast(pa.int64()), pa.array(found.counts, pa.int64()), *(pa.nulls(n, kind) for kind in (pa.int64(), pa.int32(), pa.int64(), pa.binary()))],
-                names=["id", "n_words", "at", "span", "mark", "around"],
+                [ids.cast(pa.int64()), pa.array(found.counts, pa.int64()), *(pa.nulls(n, kind) for kind in (pa.int64(), pa.int32(), pa.int64(), pa.int64()))],
+                names=["id", "n_words", "at", "span", "mark", "whole"],
             )
             for span in [SPAN, *(range(1, SPAN) if spans is None else spans)]:
-                grams = rolling(found.hashes, min(span, RUN) if span == SPAN else span)
+                grams = rolling(found.hashes, span)
                 if span == SPAN:
-                    at = winnow(found)
-                elif spans is None:
-                    at = found.starts[:-1][found.counts == span]
+                    at, marks = winnow(found)
                 else:
-                    at = whole_runs(found, span)
+                    at = found.starts[:-1][found.counts == span] if spans is None else whole_runs(found, span)
+                    marks = grams[at]
                 if bits is not None:
-                    at = at[known(grams[at])]
+                    known = bits[(marks % np.uint64(FILTER_BITS)).astype(np.int64)]
+                    at, marks = at[known], marks[known]
                 if len(at):
                     doc = np.searchsorted(found.starts, at, side="right") - 1
-                    around = _around(found, at, 0 if spans is None else 1) if span == SPAN else [b""] * len(at)
                     yield pa.RecordBatch.from_arrays(
                         [
                             ids.take(pa.array(doc)).cast(pa.int64()),
                             pa.nulls(len(at), pa.int64()),
                             pa.array(at - found.starts[doc], pa.int64()),
                             pa.array(np.full(len(at), span, np.int32)),
+                            pa.array(marks.view(np.int64)),
                             pa.array(grams[at].view(np.int64)),
-                            pa.array(around, pa.binary()),
                         ],
-                        names=["id", "n_words", "at", "span", "mark", "around"],
+                        names=["id", "n_words", "at", "span", "mark", "whole"],
                     )
 
     return run
 
 
-def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Document words covered by each match: the equal words around it, if they make a whole window."""
-    reach = SPAN - RUN
-    for batch in batches:
-        span, at = batch.column("span").to_numpy(), batch.column("at").to_numpy()
-        start, end = at.copy(), at + span
-        wide = np.flatnonzero(span == SPAN)
-        if len(wide):
-            ours, theirs = (
-                np.frombuffer(b"".join(batch.column(c).take(pa.array(wide)).to_pylist()), np.uint64).reshape(len(wide), -1) for c in ("around", "item_around")
-            )
-            same = ours == theirs
-            left = np.cumprod(same[:, :reach][:, ::-1], axis=1).sum(1)
-            right = np.cumprod(same[:, reach + RUN :], axis=1).sum(1)
-            start[wide] = at[wide] - left
-            end[wide] = np.where(same[:, reach : reach + RUN].all(1) & (left + RUN + right >= SPAN), at[wide] + RUN + right, start[wide])
-        hit = pa.array(end > start)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("item_id"), pa.array(start), pa.array(end)], names=["doc_id", "item_id", "start", "end"]
-        ).filter(hit)
-
-
 def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Benchmark text found in each document.
 
@@ -146,23 +107,18 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     packed = np.packbits(np.unpackbits(table.view(np.uint8), bitorder="little")).tobytes()
 
     marks = written(docs.select("doc_id", "text").mapInArrow(_marks("doc_id", spans, packed), _MARKS), "document-marks")
-    found = (
-        marks.where("mark is not null")
-        .withColumnRenamed("id", "doc_id")
-        .join(item_marks.select(F.col("id").alias("item_id"), "span", "mark", F.col("around").alias("item_around")), ["span", "mark"])
-        .select("doc_id", "item_id", "at", "span", "around", "item_around")
-        .mapInArrow(_extend, "doc_id long, item_id long, start long, end long")
-    )
-    found = written(found, "benchmark-hits")
+    windows = marks.where("mark is not null").withColumnRenamed("id", "doc_id")
+    found = written(windows.join(item_marks.select(*_KEY).distinct(), _KEY, "left_semi").select("doc_id", "at", *_KEY), "benchmark-hits")
+    found = found.withColumns({"start": F.col("at"), "end": F.col("at") + F.col("span")})
     before = F.max("end").over(Window.partitionBy("doc_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1))
     covered = (
         found.select("doc_id", "start", "end")
-        .distinct()
         .withColumn("fresh", F.greatest(F.lit(0), F.col("end") - F.greatest("start", F.coalesce(before, F.lit(0)))))
         .groupBy("doc_id")
         .agg(F.sum("fresh").alias("n_hit"))
     )
-    named = found.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
+    named = found.select("doc_id", *_KEY).distinct().join(item_marks.select(F.col("id").alias("item_id"), *_KEY).distinct(), _KEY)
+    named = named.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
     hit = F.coalesce("n_hit", F.lit(0))
     return (
         marks.where("mark is null")
