@@ -7,7 +7,9 @@ for its size, hence at least one word must be equal: an equality join on sketch
 words finds it (the pigeonhole principle).  ``p`` depends on the size, so
 sketches are made per size band.  Small sets have few words to agree on; their
 parts may differ in one element, found by joining words with each one element
-taken out.
+taken out.  A part of one element or none is no evidence of that, so a small
+set with such a part also sends its first elements by hash: of these, two
+similar sets share at least one.
 
 Documents that share a sketch word form candidate groups.  These are verified
 on the exact shingle sets, in blocks of bounded size, which return only the
@@ -98,6 +100,11 @@ def sketch_keys(owners: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, perce
         found.append((holder[whole], mix(word + place)[whole]))
         fewer = np.repeat(small[holder] & (differing[holder] > 0), filled)
         found.append((doc[fewer], mix((np.repeat(word, filled) ^ value) + np.repeat(place, filled))[fewer]))
+        thick = np.bincount(holder[filled > 1], minlength=len(sizes))
+        lacking = takes_part & small & (differing > 0) & (thick < parts)
+        leading = sizes - -(-sizes * percent // 100) + 1
+        first = lacking[owners] & (np.arange(len(owners)) - np.searchsorted(owners, owners) < leading[owners])
+        found.append((owners[first], mix(hashes[first] ^ np.uint64(0x2545F491))))
     if not found:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     return np.concatenate([d for d, _ in found]), np.concatenate([k for _, k in found])

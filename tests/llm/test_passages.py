@@ -2,11 +2,12 @@
 
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from motionframe.llm.components import components
 from motionframe.llm.decontamination import contamination
 from motionframe.llm.line_dedup import remove_repeated_lines
-from motionframe.llm.ngram_join import near_duplicate_groups
+from motionframe.llm.ngram_join import near_duplicate_groups, sketch_keys
 from motionframe.llm.substring_dedup import remove_repeated_passages
 from texts import lowered, passages, split, table
 
@@ -65,6 +66,15 @@ def test_benchmark_windows_are_found(spark):
     assert {r.doc_id: (r.n_words, r.n_hit, r["items"], r.contaminated) for r in found.collect()} == expected
 
 
+def test_a_phrase_of_many_items_and_documents(spark):
+    """Only whole windows count, however many texts share the phrase inside them."""
+    phrase = "which of the following is true about the famous number"
+    items = [(k, f"{phrase} {k} and then some more words of item {k}") for k in range(300)]
+    docs = [(k, f"{phrase} x{k} and other words that no item has at all") for k in range(300)] + [(1000, f"So {items[7][1]}!"), (1001, "a " + phrase)]
+    found = contamination(table(spark, docs), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {r.doc_id: (r.n_hit, r["items"]) for r in found if r.n_hit} == {1000: (19, ["7"])}
+
+
 @pytest.mark.parametrize(("length", "percent"), [(3, 90), (5, 80)])
 def test_similar_documents_are_grouped(spark, length, percent):
     rows = []
@@ -88,6 +98,23 @@ def test_similar_documents_are_grouped(spark, length, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+@pytest.mark.parametrize("size", [5, 8, 10, 20, 60, 150])
+def test_similar_sets_share_a_key(percent, size):
+    """Random pairs exactly at the threshold, or as near above it as their size allows."""
+    draw = np.random.default_rng(size)
+    pairs, apart = 20_000 * 10 // (size + 10), size * (100 - percent) // 100
+    values = np.sort(draw.integers(0, 1 << 63, (pairs, size)).astype(np.uint64), axis=1)
+    smaller = np.sort(draw.permuted(values, axis=1)[:, apart:], axis=1)  # similar by 1 - apart / size
+    sizes = np.tile([size, size - apart], pairs)
+    owners = np.repeat(np.arange(2 * pairs), sizes)
+    hashes = np.concatenate([x for pair in zip(values, smaller) for x in pair])
+    doc, keys = sketch_keys(owners, hashes, sizes, percent)
+    own = np.unique(np.stack([doc.astype(np.uint64) // np.uint64(2), keys, doc.astype(np.uint64) % np.uint64(2)]), axis=1)
+    both = (own[:2, 1:] == own[:2, :-1]).all(0)
+    assert len(np.unique(own[0, 1:][both])) == pairs
+
+
 def test_components_of_a_long_path(spark):
     path = [(k, k + 1) for k in range(40)] + [(50, 50), (60, 61), (61, 60)]
     found = {r.node: r.component for r in components(spark.createDataFrame(path, "a long, b long")).collect()}
