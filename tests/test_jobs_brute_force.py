@@ -23,10 +23,9 @@ from motionframe.operators.sequences import (
 from motionframe.plans import labelled, sequences, summaries, window_models
 from motionframe.plans.cleaning import clean_frame, regular_rows
 from motionframe.schema import SEQUENCE_CHANNELS, SEQUENCE_LENGTH
-from motionframe.sources.tables import labelled_samples, sensor_samples
+from motionframe.sources.tables import labelled_samples, sensor_samples, window_features
 from oracle import tables_dir
 
-SMALL = tables_dir("sf0.001")
 # The smallest tables have no clean rows at all; the next scale has segments of
 # up to about 700 clean rows, enough for whole sequences.
 CLEAN = tables_dir("sf0.01")
@@ -135,17 +134,18 @@ def test_latent_draws(built_seqs):
     assert abs(e.var() - 1) <= 6 * np.sqrt(2 / n)
 
 
-def test_epoch_batches_are_full_and_disjoint(seq_frame, seqs):
-    n = len(seqs)
-    keys = seq_frame.select(*SEQUENCE_KEY)
-    out = epoch_batches(keys, SEQUENCE_KEY, seed=7, epoch=0, size=8).toPandas()
-    assert len(out) == n - n % 8
-    assert not out.duplicated(["recording", "segment", "chunk"]).any()
-    assert not out.duplicated(["batch", "position"]).any()
-    assert (out.groupby("batch").size() == 8).all()
-    again = epoch_batches(keys, SEQUENCE_KEY, seed=7, epoch=0, size=8).toPandas()
-    key = ["batch", "position"]
-    pd.testing.assert_frame_equal(out.sort_values(key).reset_index(drop=True), again.sort_values(key).reset_index(drop=True))
+def test_epoch_batches_are_full_and_disjoint(spark):
+    keys = spark.range(0, 203).select(F.format_string("r%d", F.col("id") % 7).alias("recording"), (F.col("id") % 3).alias("segment"), F.col("id").alias("chunk"))
+
+    def batches(epoch):
+        return epoch_batches(keys, SEQUENCE_KEY, seed=7, epoch=epoch, size=8).toPandas().sort_values(["batch", "position"]).reset_index(drop=True)
+
+    first, second = batches(0), batches(1)
+    for out in (first, second):
+        assert len(out) == 200 and out.chunk.nunique() == 200
+        assert out.groupby("batch").position.apply(list).tolist() == [list(range(8))] * 25
+    pd.testing.assert_frame_equal(first, batches(0))
+    assert (first.chunk != second.chunk).mean() > 0.9 and set(first.chunk) != set(second.chunk)
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
@@ -194,8 +194,7 @@ def test_speed_quantiles_within_rank_error(spark):
             assert first <= np.ceil(n * (q + 0.01)) and last >= np.floor(n * (q - 0.01))
 
 
-def test_window_models_beat_chance(spark):
-    out = window_models.compare_window_models(spark, SMALL).toPandas()
-    assert set(out["model"]) == {"random_forest", "mlp"}
-    forest = out[(out["model"] == "random_forest") & (out["split"] == "validation")]
-    assert float(forest["accuracy"].iloc[0]) > 0.5
+def test_window_models_beat_the_most_common_activity(spark):
+    out = window_models.compare_window_models(spark, CLEAN).toPandas().set_index(["model", "split"]).accuracy
+    tests = window_models.test_rows(window_features(spark, CLEAN)).select("activity").toPandas().activity.value_counts(normalize=True)
+    assert len(out) == 4 and out["random_forest", "test"] > tests.max() and out["mlp", "test"] > tests.max()
