@@ -228,7 +228,9 @@ def membership_proofs(leaves: DataFrame) -> DataFrame:
     leaf as root and an empty proof.  Other columns are ignored.
     """
     tree = F.coalesce(F.concat(F.lit("+"), F.col("source").cast("string")), F.lit(""))
-    rows = _placed(leaves.select(tree.alias("tree"), F.col("doc_id").cast("long"), "leaf", "claimed"), ["doc_id", "leaf", "claimed"], "ordered-leaves")
+    # sorting by range reads its input twice, so texts are hashed before
+    leaves = written(leaves.select(tree.alias("tree"), F.col("doc_id").cast("long"), "leaf", "claimed"), "hashed-leaves")
+    rows = _placed(leaves, ["doc_id", "leaf", "claimed"], "ordered-leaves")
     sources = rows.where("pos = 0").select("tree", F.lit(TOP).alias("top"))
     sources = _placed(sources.select(F.col("top").alias("tree"), F.col("tree").alias("name")), ["name"], "ordered-sources")
     sources = sources.select(F.col("name").alias("tree"), F.col("pos").alias("place"), F.col("size").alias("sources"))
