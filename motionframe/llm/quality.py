@@ -123,7 +123,8 @@ def _paths(node, rule: tuple = ()) -> Iterator[tuple]:
 
 def fit_rules(labelled: DataFrame, trees: int = 24, depth: int = 3, penalty: float = 0.002) -> RuleEnsemble:
     """Fit rules on statistics with a 0/1 ``label``; a single class, no rows, or no useful split give a constant."""
-    labelled = labelled.select("label", *STATISTICS).repartition(FITTING_TASKS).cache()
+    # trees draw rows by their place, so equal rows must be dealt and ordered alike in every run
+    labelled = labelled.select("label", *STATISTICS).repartition(FITTING_TASKS, *STATISTICS).sortWithinPartitions("label", *STATISTICS).cache()
     counts = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
     good, rows = counts.get(1, 0), sum(counts.values())
     constant = RuleEnsemble(math.log((good + 1) / (rows - good + 1)), [])
@@ -138,7 +139,7 @@ def fit_rules(labelled: DataFrame, trees: int = 24, depth: int = 3, penalty: flo
         return constant
     met = F.expr(f"array({', '.join(f'double({_condition(rule)})' for rule in rules)})")
     # rows that meet the same rules count as one with a weight, so each of the many passes is one short task
-    patterns = assembled.groupBy("label", met.alias("met")).agg(F.count("*").cast("double").alias("weight")).coalesce(1)
+    patterns = assembled.groupBy("label", met.alias("met")).agg(F.count("*").cast("double").alias("weight")).coalesce(1).sortWithinPartitions("label", "met")
     patterns = patterns.select("label", "weight", array_to_vector("met").alias("features")).cache()
     fitted = LogisticRegression(elasticNetParam=1.0, regParam=penalty, maxIter=60, standardization=False, weightCol="weight").fit(patterns)
     patterns.unpersist()

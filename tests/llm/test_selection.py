@@ -5,7 +5,7 @@ from collections import Counter
 
 import numpy as np
 from motionframe.llm.mixing import mixture
-from motionframe.llm.quality import score_quality
+from motionframe.llm.quality import STATISTICS, fit_rules, score_quality
 from motionframe.llm.vector_search import nearest
 from pyspark.sql import functions as F
 
@@ -74,3 +74,11 @@ def test_nearest_vectors(spark):
     few = spark.createDataFrame(rows[:3], "vec_id long, embedding array<double>")
     assert nearest(few, "vec_id = 0").count() == 2
     assert nearest(few.where("false"), "vec_id = 0").count() == 0
+
+
+def test_rules_do_not_depend_on_the_order_of_rows(spark):
+    numbers = spark.range(600).select(
+        "id", (F.col("id") % 7 < 3).cast("int").alias("label"), *(F.expr(f"(id * {k + 3}) % 11 / 11D + if(id % 7 < 3, 0.2D, 0D)").alias(s) for k, s in enumerate(STATISTICS))
+    )
+    first, second = (fit_rules(numbers.repartition(n).sortWithinPartitions(order)) for n, order in ((1, F.asc("id")), (7, F.desc("id"))))
+    assert first.rules and first == second
