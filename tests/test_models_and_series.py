@@ -6,7 +6,7 @@ import statistics
 from pathlib import Path
 
 import pytest
-from motionframe.models.tabular import load_model
+from motionframe.models.tabular import fit_forest, fit_mlp, load_model
 from motionframe.operators.smoothing import exact_median
 from motionframe.plans import cleaning, recordings, sample_models, summaries, window_models
 from motionframe.schema import LABELLED_FIELDS
@@ -30,6 +30,21 @@ def test_exact_median_of_small_and_large_groups(spark):
     assert got == pytest.approx({g: statistics.median(values) for g, values in groups.items()}, abs=1e-12)
 
 
+@pytest.mark.parametrize("fit", [lambda rows: fit_forest(rows, ["x", "y"], trees=3, seed=1), lambda rows: fit_mlp(rows, ["x", "y"], seed=1, max_iter=3)])
+def test_few_training_rows_are_fitted_by_few_tasks(spark, fit):
+    rows = spark.range(300, numPartitions=50).selectExpr("id % 7 + 0.5d x", "id % 5 + 0.5d y", "if(id % 7 > 3, 'run', 'walk') activity").cache()
+    rows.count()
+    context, group = spark.sparkContext, f"fit-{random.random()}"
+    context.setJobGroup(group, "fit")
+    fit(rows)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    status = context.statusTracker()
+    stages = [status.getStageInfo(s) for j in status.getJobIdsForGroup(group) for s in status.getJobInfo(j).stageIds]
+    tasks = [s.numTasks for s in stages if s and s.numCompletedTasks]
+    # the rows are counted and dealt anew once each; all passes of the fit take one task
+    assert len(tasks) > 5 and sum(n == 50 for n in tasks) <= 3
+
+
 def test_channel_series_averages_equal_times(spark):
     rows = [("a", 0, 0.0, 1.0, None, "walk"), ("a", 0, 0.0, 3.0, None, "walk"), ("a", 0, 1.0, None, 5.0, "walk"), ("b", 1, 0.0, 7.0, None, None)]
     clean = spark.createDataFrame(rows, "recording string, segment long, time double, gFx double, Speed double, activity string")
