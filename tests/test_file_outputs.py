@@ -47,6 +47,14 @@ def test_files_follow_the_size_of_each_source(spark, tmp_path):
     assert lines == [str(r.id) for r in rows.where("source = 'large'").orderBy("id").collect()]
 
 
+def test_many_small_sources_are_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(1200).select((F.col("id") % 600).cast("string").alias("source"), "id")
+    dealt = in_source_order(rows, F.col("source"))
+    assert dealt.select(F.spark_partition_id()).distinct().count() == 600 // 256 + 1
+    write_by_source(dealt, str(tmp_path / "out"), F.col("source"))
+    assert {f.name for f in (tmp_path / "out").iterdir() if f.is_dir()} == {str(k) for k in range(600)}
+
+
 def test_label_stored_rows(spark):
     tables = tables_dir("odd")
     got = label_recording_folder(spark, tables)
