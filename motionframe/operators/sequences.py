@@ -15,6 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from motionframe.operators.dealing import dealt
 from motionframe.operators.ordering import position
 from motionframe.operators.segments import time_bucket
 from motionframe.schema import BUCKET_SECONDS, SEQUENCE_CHANNELS, SEQUENCE_LENGTH
@@ -28,19 +29,24 @@ def make_sequences(
     channels=SEQUENCE_CHANNELS,
     length: int = SEQUENCE_LENGTH,
     bucket_seconds: float = BUCKET_SECONDS,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Cut each segment into non-overlapping sequences of ``length`` rows.
 
     Rows are ordered by (time, seq); the remainder of each segment is
     dropped.  Returns ``recording, segment, chunk, values, activity``.
+    ``tasks`` is the number of tasks that share the rows, by default Spark's
+    choice.
     """
     seg = ["recording", "segment"]
-    rows = position(clean, seg, ["time", "seq"], time_bucket("time", bucket_seconds), "_pos")
+    rows = position(clean, seg, ["time", "seq"], time_bucket("time", bucket_seconds), "_pos", tasks)
     rows = rows.withColumn("chunk", F.floor(F.col("_pos") / F.lit(length)).cast("long"))
     step = F.struct(
         (F.col("_pos") % F.lit(length)).alias("step"),
         *[F.col(c).cast("float").alias(f"c{i}") for i, c in enumerate(channels)],
     )
+    if tasks:
+        rows = dealt(rows, tasks, *SEQUENCE_KEY)
     grouped = rows.groupBy(*SEQUENCE_KEY).agg(
         F.array_sort(F.collect_list(step)).alias("_steps"),
         F.first("activity").alias("activity"),

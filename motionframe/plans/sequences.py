@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motionframe.operators.dealing import tasks_for
 from motionframe.operators.sampling import epoch_batches as batches
 from motionframe.operators.sequences import (
     SEQUENCE_KEY,
@@ -30,8 +31,8 @@ from motionframe.sources.tables import activity_codes, sensor_samples
 
 def sequence_frame(spark: SparkSession, tables: str, length: int = SEQUENCE_LENGTH) -> DataFrame:
     """Labelled sequences of clean samples: ``recording, segment, chunk, values, label``."""
-    clean = clean_frame(sensor_samples(spark, tables), smooth=True)
-    seqs = cut_sequences(clean, length=length)
+    raw = sensor_samples(spark, tables)
+    seqs = cut_sequences(clean_frame(raw, smooth=True), length=length, tasks=tasks_for(raw))
     coded = encode_labels(seqs, activity_codes(spark, tables), label="activity")
     return coded.select(*SEQUENCE_KEY, "values", F.col("label_id").cast("int").alias("label"))
 
