@@ -55,6 +55,13 @@ def test_many_small_sources_are_written_by_several_tasks(spark, tmp_path):
     assert {f.name for f in (tmp_path / "out").iterdir() if f.is_dir()} == {str(k) for k in range(600)}
 
 
+def test_cached_rows_of_few_sources_take_tasks_by_their_number(spark):
+    rows = spark.range(600).select((F.col("id") % 3).cast("string").alias("source"), "id")
+    dealt = in_source_order(rows, F.col("source"), by_rows=True).cache()
+    assert dealt.count() == 600 and dealt.rdd.getNumPartitions() == 1
+    dealt.unpersist()
+
+
 def test_label_stored_rows(spark):
     tables = tables_dir("odd")
     got = label_recording_folder(spark, tables)
