@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from motionframe.operators.dealing import dealt, tasks_for
 from motionframe.operators.ordering import position, with_previous
 from motionframe.operators.segments import time_bucket
 from motionframe.plans.cleaning import MOVING_ROWS_CTE, regular_rows
@@ -137,21 +138,25 @@ def moving_average_frame(
     size: int = 10,
     block_rows: int = 8192,
     bucket_seconds: float = BUCKET_SECONDS,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Mean of each column over a row and the next ``size - 1`` rows of its segment.
 
     Only full frames are emitted.  Rows are numbered within the segment and
     cut into blocks of ``block_rows``; the first ``size - 1`` rows of each
     block are copied into the previous block as a halo, so every frame lies
-    inside one block and no segment has to fit in one task.
+    inside one block and no segment has to fit in one task.  ``tasks`` is the
+    number of tasks that share the rows, by default Spark's choice.
     """
     seg = ["recording", "segment"]
-    rows = position(rows, seg, ["time", "seq"], time_bucket("time", bucket_seconds), "pos")
+    rows = position(rows, seg, ["time", "seq"], time_bucket("time", bucket_seconds), "pos", tasks)
     block = F.floor(F.col("pos") / F.lit(block_rows)).cast("long")
     halo = (F.col("pos") % F.lit(block_rows) < F.lit(size - 1)) & (block > 0)
     rows = rows.withColumn("_own", block).withColumn(
         "_block", F.explode(F.when(halo, F.array(block, block - 1)).otherwise(F.array(block)))
     )
+    if tasks:
+        rows = dealt(rows, tasks, *seg, "_block")
     frame = Window.partitionBy(*seg, "_block").orderBy("pos").rowsBetween(0, size - 1)
     out = rows.select(
         *seg,
@@ -165,11 +170,13 @@ def moving_average_frame(
     return out.select("recording", "seq", *[f"{c}_ma" for c in cols])
 
 
-def channel_series_frame(clean: DataFrame) -> DataFrame:
-    """One value-against-time series per segment and feature (equal times averaged)."""
+def channel_series_frame(clean: DataFrame, tasks: int | None = None) -> DataFrame:
+    """One value-against-time series per segment and feature (equal times averaged), made in ``tasks`` tasks."""
     skip = {"time", "sampling_interval", "window"}
     features = [f.name for f in clean.schema.fields if f.dataType.typeName() == "double" and f.name not in skip]
     pieces = ", ".join(f"'{c}', `{c}`" for c in features)
+    if tasks:
+        clean = dealt(clean, tasks, "recording", "segment", "time")
     means = clean.groupBy("recording", "segment", "time").agg(
         F.first("activity").alias("activity"), *[F.avg(c).alias(c) for c in features]
     )
@@ -183,12 +190,14 @@ def channel_series(spark: SparkSession, tables: str) -> DataFrame:
     """Per cleaned segment and feature, the mean value at each rebased time."""
     from motionframe.plans.cleaning import clean_frame
 
-    return channel_series_frame(clean_frame(sensor_samples(spark, tables), smooth=True))
+    raw = sensor_samples(spark, tables)
+    return channel_series_frame(clean_frame(raw, smooth=True), tasks_for(raw))
 
 
 def moving_average_axes(spark: SparkSession, tables: str) -> DataFrame:
     """Ten-row moving average of each raw axis within cleaned segments."""
-    return moving_average_frame(regular_rows(sensor_samples(spark, tables)))
+    raw = sensor_samples(spark, tables)
+    return moving_average_frame(regular_rows(raw), tasks=tasks_for(raw))
 
 
 # ---------------------------------------------------------------------------
