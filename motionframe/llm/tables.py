@@ -36,9 +36,11 @@ SLOTS = 1 << 20
 def possible_matches(df: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
     """Rows of ``df`` whose ``column`` may occur in the only column of ``wanted``.
 
-    Drops most other rows before a shuffle join on the same key.  At most
-    ``SLOTS`` integers are broadcast, however many values are wanted; with very
+    Drops most other rows before a shuffle join on the same key.  One bit per
+    slot is broadcast, 64 to a row, however many values are wanted; with very
     many, fewer rows are dropped and the join does the rest.
     """
-    slots = wanted.select(F.pmod(F.xxhash64(wanted.columns[0]), F.lit(SLOTS)).alias("__slot")).distinct()
-    return df.join(F.broadcast(slots), F.pmod(F.xxhash64(column), F.lit(SLOTS)) == F.col("__slot"), "left_semi")
+    found, own = (F.pmod(F.xxhash64(c), F.lit(SLOTS)) for c in (wanted.columns[0], column))
+    bits = wanted.select(found.alias("__slot")).groupBy(F.expr("__slot div 64").alias("__word")).agg(F.expr("bit_or(shiftleft(1L, cast(__slot % 64 as int)))").alias("__bits"))
+    taken = (F.shiftright(own, 6) == F.col("__word")) & (F.getbit("__bits", own % 64) == 1)
+    return df.join(F.broadcast(bits), taken, "left_semi")
